@@ -84,13 +84,13 @@ def _fits_decimal(c: Column, precision: int, scale: int) -> Column:
 def evaluate(lines: DataFrame, masters: Masters) -> DataFrame:
     """Stages 1-5 and the cost fill for every line (no numbering yet).
 
-    Adds the normalised fields ``n_*``, ``_e1``/``_e2``/``_e3`` (stage messages),
+    Keeps the landed text as ``raw_*`` and adds the normalised fields ``n_*``, ``_e1``/``_e2``/``_e3`` (stage messages),
     ``_step3``, ``_reached4``, ``_found``, ``_reached5``, ``_lot_controlled``,
     ``_passed5``, resolved ``_product_id``/``_variant_id``, ``company_id``,
     ``location_id``, parsed ``_qty``/``_cost``/``_date``, ``_cost_final`` and
     ``_cost_note``.
     """
-    df = lines.select(*S.LINE_ID, "line_uid", *S.CONTENT_FIELDS,
+    df = lines.select(*S.LINE_ID, "line_uid", *[F.col(c).alias(f"raw_{c}") for c in S.CONTENT_FIELDS],
                       *[norm(c).alias(f"n_{c}") for c in S.CONTENT_FIELDS])
     df = df.withColumn("_e1", key_format_messages())
     df = resolve_company_location_strict(df, masters.companies, masters.locations,
