@@ -47,7 +47,8 @@ def suggest_variant_for_unresolved(spark: SparkSession, folder: str) -> DataFram
     masters = Masters.load(spark, folder)
     ev = strict.evaluate(read_count_lines(spark, folder), masters)
     unresolved = ev.where((F.size("_e1") == 0) & (F.size("_e2") == 0) & ~F.col("_found")).select(
-        *S.LINE_ID, "line_uid", F.col("n_match_mode").alias("match_mode"), "description")
+        *S.LINE_ID, "line_uid", F.col("n_match_mode").alias("match_mode"),
+        F.col("raw_description").alias("description"))
     out = suggest.suggest_variants(unresolved, masters.variants, masters.products)
     return out.select(*S.LINE_ID, "match_mode", "description", "suggested_product_id", "suggested_variant_id",
                       "matched_on", F.col("candidates").cast("bigint"))
