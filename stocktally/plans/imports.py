@@ -224,3 +224,22 @@ def profile_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     keep = (s_ok != l_ok) | (s_ok & l_ok & (F.size("differs") > 0))
     return both.where(keep).select(*S.LINE_ID, "strict_status", "lenient_status", "strict_error",
                                    "lenient_error", "differs")
+
+
+def _sql_file(name: str) -> str:
+    from pathlib import Path
+    return (Path(__file__).with_name(name)).read_text(encoding="utf-8")
+
+
+# The strict and lenient imports in DuckDB SQL (files beside this module), and
+# summaries built on the strict one.
+IMPORT_COUNTS_STRICT_SQL = _sql_file("import_counts_strict.sql")
+IMPORT_COUNTS_LENIENT_SQL = _sql_file("import_counts_lenient.sql")
+OUTCOME_COUNTS_BY_STEP_SQL = (
+    "SELECT status, step_name, count(*) AS lines FROM (" + IMPORT_COUNTS_STRICT_SQL + ") GROUP BY status, step_name")
+STATUS_SUMMARY_SQL = (
+    "SELECT trim(status) AS status, count(*) AS lines FROM (" + IMPORT_COUNTS_STRICT_SQL + ") GROUP BY trim(status)")
+LOAD_COUNTS_STRICT_SQL = (
+    "SELECT location_id, company_id, sheet_id, seq_no AS line_no, product_id, variant_id, "
+    "CAST(NULL AS VARCHAR) AS lot_id, count_date, quantity, unit_cost FROM (" + IMPORT_COUNTS_STRICT_SQL
+    + ") WHERE status = 'Success'")

@@ -13,6 +13,30 @@ from stocktally.operators.joins import guarded_left_join
 from stocktally.sources.tables import Masters, read_count_lines, read_table
 
 
+# Valid company-location pairs in DuckDB SQL over views companies and locations.
+COMPANY_LOCATION_PAIRS_SQL = """
+SELECT DISTINCT l.owner_company_id AS company_id, l.location_id
+FROM locations l JOIN companies c ON c.company_id = l.owner_company_id
+WHERE l.location_id IS NOT NULL
+UNION
+SELECT DISTINCT c.company_id, l.location_id
+FROM locations l CROSS JOIN companies c
+WHERE l.owner_company_id IS NULL AND c.company_id IS NOT NULL AND l.location_id IS NOT NULL
+"""
+
+# One lookup row per barcode in DuckDB SQL: unit before case, then the lowest ids.
+BARCODE_INDEX_SQL = """
+SELECT barcode, product_id, variant_id, source FROM (
+  SELECT barcode, product_id, variant_id, source,
+         row_number() OVER (PARTITION BY barcode ORDER BY prio, product_id NULLS LAST, variant_id NULLS LAST) AS rn
+  FROM (SELECT barcode, product_id, variant_id, 0 AS prio, 'unit' AS source FROM variants WHERE barcode IS NOT NULL
+        UNION ALL
+        SELECT barcode, product_id, variant_id, 1 AS prio, 'case' AS source FROM case_barcodes
+        WHERE barcode IS NOT NULL))
+WHERE rn = 1
+"""
+
+
 def company_location_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return R.company_location_pairs(read_table(spark, folder, "companies"),
                                     read_table(spark, folder, "locations"))

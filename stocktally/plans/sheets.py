@@ -14,6 +14,28 @@ from stocktally.sources.tables import Masters, read_count_lines, read_stock_coun
 GROUP = ("company_id", "location_id", "count_date")
 
 
+# Sheet groups in DuckDB SQL over a view stock_counts.
+SHEET_GROUPS_SQL = """
+SELECT company_id, location_id, count_date, count(*) AS lines
+FROM stock_counts GROUP BY company_id, location_id, count_date
+"""
+
+# Sheet ids from 1 in DuckDB SQL.
+ASSIGN_SHEET_IDS_SQL = """
+SELECT company_id, location_id, count_date,
+       row_number() OVER (ORDER BY company_id, location_id, count_date) AS sheet_id
+FROM (SELECT DISTINCT company_id, location_id, count_date FROM stock_counts)
+"""
+
+# Totals per sheet in DuckDB SQL.
+SHEET_TOTALS_SQL = """
+SELECT sheet_id, count(*) AS lines, CAST(sum(quantity) AS DECIMAL(38, 3)) AS total_quantity,
+       CAST(coalesce(sum(CASE WHEN quantity IS NOT NULL AND unit_cost IS NOT NULL
+                              THEN quantity * unit_cost END), 0) AS DECIMAL(38, 9)) AS total_value
+FROM stock_counts GROUP BY sheet_id
+"""
+
+
 def sheet_groups(spark: SparkSession, folder: str) -> DataFrame:
     return N.sheet_groups(read_table(spark, folder, "stock_counts"), GROUP, out="lines")
 
@@ -64,10 +86,10 @@ def sheet_ids_across_runs(spark: SparkSession, folder: str) -> DataFrame:
     ok = (ev.where(F.col("_passed5"))
           .select(*S.LINE_ID, "line_uid", "company_id", "location_id", F.col("_date").alias("count_date")))
     landing = ["received_ts", "file_name"]
-    groups = ok.select(*landing, *GROUP).distinct().withColumn(
-        "_g_uid", F.xxhash64(*landing, *GROUP))
-    sheets = N.sequence(groups, [*landing, *GROUP, "_g_uid"], out="sheet_id", label="run-sheets")
     seq = N.sequence(ok, [*landing, *GROUP, "line_no", "line_uid"], out="_global", label="run-lines")
+    # groups come from the stored sequence, so the evaluation above runs once
+    groups = seq.select(*landing, *GROUP).distinct().withColumn("_g_uid", F.xxhash64(*landing, *GROUP))
+    sheets = N.sequence(groups, [*landing, *GROUP, "_g_uid"], out="sheet_id", label="run-sheets")
     starts = seq.groupBy(*landing).agg(F.min("_global").alias("_start"))
     seq = seq.join(starts, landing).withColumn("seq_no", F.col("_global") - F.col("_start") + 1)
     sheets = sheets.select(*[F.col(c).alias(f"_s_{c}") for c in (*landing, *GROUP)], "sheet_id")
