@@ -28,14 +28,26 @@ def with_line_uid(df: DataFrame) -> DataFrame:
         "line_uid", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
+def spread(df: DataFrame, key: str = "line_uid") -> DataFrame:
+    """Hash-spread a frame that arrives in fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is returned unchanged (no shuffle); a
+    file stored as a single row group would otherwise run every narrow step of a job
+    in one task.  Spreading on a stable key keeps recomputation deterministic."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The landed count lines, with ``line_uid`` appended."""
-    return with_line_uid(read_table(spark, folder, "count_lines"))
+    return spread(with_line_uid(read_table(spark, folder, "count_lines")))
 
 
 def read_stock_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded count facts, with ``line_uid`` appended."""
-    return with_line_uid(read_table(spark, folder, "stock_counts"))
+    return spread(with_line_uid(read_table(spark, folder, "stock_counts")))
 
 
 @dataclass(frozen=True)
