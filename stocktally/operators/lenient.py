@@ -32,6 +32,12 @@ def clean_fields(lines: DataFrame) -> DataFrame:
     return lines.select(*[clean(c).alias(c) if c in S.CONTENT_FIELDS else F.col(c) for c in lines.columns])
 
 
+def cleaned_field(c: str) -> Column:
+    """One content field as the lenient reader sees it, from the landed ``raw_*`` text."""
+    v = lenient_clean(F.col(f"raw_{c}"))
+    return (blank_to_null(v) if c in _BLANK_IS_NULL else v).alias(f"c_{c}")
+
+
 def key_numbers(df: DataFrame) -> DataFrame:
     """Digits-only numbers of the key fields of cleaned lines."""
     return df.select(
@@ -122,6 +128,8 @@ def import_lenient(lines: DataFrame, masters: Masters, sheet_id: int = 1) -> Dat
     """Every line with its lenient outcome; one sheet for the run and ``seq_no`` 1..N
     over all lines ordered by (received_ts, file_name, line_no)."""
     evaluated = evaluate(lines, masters)
+    # cleaned text is recomputed from the landed text where needed, not shuffled
+    evaluated = evaluated.drop(*[f"c_{c}" for c in S.CONTENT_FIELDS])
     numbered = sequence(evaluated, ["received_ts", "file_name", "line_no", "line_uid"], out="seq_no",
                         label="lenient-import")
     return numbered.withColumn("sheet_id", F.lit(sheet_id).cast("bigint"))

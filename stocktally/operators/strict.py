@@ -155,6 +155,11 @@ def unloadable_message(column: Column) -> Column:
     return F.concat(F.lit("Valor nao cabe na coluna "), column)
 
 
+def normalized_fields() -> list[Column]:
+    """The twelve normalised content fields, recomputed from the landed ``raw_*`` text."""
+    return [norm(F.col(f"raw_{c}")).alias(c) for c in S.CONTENT_FIELDS]
+
+
 def finish(df: DataFrame, numbered: bool) -> DataFrame:
     """Outcome columns of the strict contract from an evaluated (and maybe numbered) frame."""
     sheet = F.col("sheet_id") if numbered else None
@@ -203,6 +208,9 @@ def import_strict(lines: DataFrame, masters: Masters, first_sheet_id: int = 1) -
     under the checkpoint folder by the numbering step.
     """
     evaluated = evaluate(lines, masters)
+    # the normalised fields are cheap to recompute from the landed text, so they are not
+    # carried through the numbering shuffle (it moves half the text that way)
+    evaluated = evaluated.drop(*[f"n_{c}" for c in S.CONTENT_FIELDS])
     numbered = number_sheets_and_lines(
         evaluated, eligible=F.col("_passed5"), first_sheet_id=first_sheet_id,
         group_keys=("company_id", "location_id", "_date"),

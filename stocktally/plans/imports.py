@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
-from stocktally.functions import clip
+from stocktally.functions import clip, norm
 from stocktally.operators import lenient, strict
 from stocktally.sources.tables import Masters, read_count_lines
 
@@ -52,7 +52,7 @@ def strict_audit(result: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
     null because the outcome columns are already masked by stage."""
     return result.select(
         F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("run_ts"), *S.LINE_ID,
-        *[clip(F.col(f"n_{c}"), S.AUDIT_FIELD_CHARS).alias(c) for c in S.CONTENT_FIELDS],
+        *[clip(norm(F.col(f"raw_{c}")), S.AUDIT_FIELD_CHARS).alias(c) for c in S.CONTENT_FIELDS],
         "status", "step_name", clip(F.col("error_description"), S.AUDIT_ERROR_CHARS).alias("error_description"),
         "product_id", "variant_id", "sheet_id", "seq_no", "cost_note")
 
@@ -97,7 +97,7 @@ def import_status_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _normalized_fields():
-    return [F.col(f"n_{c}").alias(c) for c in S.CONTENT_FIELDS]
+    return strict.normalized_fields()
 
 
 def rejected_report_of(result: DataFrame) -> DataFrame:
