@@ -1,9 +1,9 @@
 """The strict import and its outcome counts as Structured Streaming jobs.
 
 Count lines are read as a file stream from the landing folder; master data is
-static (stream-static joins).  Exactly-once output comes from idempotent batch
-writes keyed by the micro-batch id plus a batch ledger: a batch rerun after a
-failure overwrites its own folders, and readers only see batches in the ledger.
+static (stream-static joins).  Exactly-once output comes from versioned batch writes
+keyed by the micro-batch id plus a batch ledger: a batch replayed after a failure
+commits a new version of its own key, and readers only see batches in the ledger.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from stocktally.operators import strict
 from stocktally.plans.imports import strict_facts
 from stocktally.session import scratch_path
 from stocktally.sources.tables import Masters, with_line_uid
+from stocktally.sources.versioned import VersionedTable
 
 
 def count_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,8 +38,8 @@ class StrictStreamImport:
     """foreachBatch handler: imports one micro-batch under the strict rules.
 
     Sheet ids continue from the previous committed batch, so (sheet_id, seq_no) never
-    repeats; facts and audit rows are written to ``batch_id=<n>`` folders (overwritten on
-    replay) and the batch is committed by appending its ledger row last.
+    repeats; facts and audit rows are versioned under the batch id, and the batch is
+    committed by appending its ledger row last.
     """
 
     def __init__(self, masters: Masters, out_dir: str):
@@ -65,10 +66,12 @@ class StrictStreamImport:
             row = ledger.agg(F.max("last_sheet_id")).collect()[0][0]
             first_sheet = (row or 0) + 1
         result = strict.import_strict(batch, self.masters, first_sheet)
-        outcome = result.select(*S.LINE_ID, *strict.OUTCOME_COLUMNS)
-        outcome.write.mode("overwrite").parquet(f"{self.out_dir}/audit/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{self.out_dir}/audit/batch_id={batch_id}")
-        strict_facts(stored).write.mode("overwrite").parquet(f"{self.out_dir}/stock_counts/batch_id={batch_id}")
+        outcome = result.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *S.LINE_ID,
+                                *strict.OUTCOME_COLUMNS)
+        audit = VersionedTable(f"{self.out_dir}/audit")
+        audit.commit(outcome, key=str(batch_id))
+        stored = audit.current(spark, key=str(batch_id))
+        VersionedTable(f"{self.out_dir}/stock_counts").commit(strict_facts(stored), key=str(batch_id))
         summary = stored.agg(F.count(F.lit(1)).alias("lines"), F.max("sheet_id").alias("_max_sheet"))
         (summary.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "lines",
                         F.coalesce(F.col("_max_sheet"), F.lit(first_sheet - 1)).cast("bigint")
@@ -78,9 +81,21 @@ class StrictStreamImport:
     def audit(self, spark: SparkSession) -> DataFrame:
         """Audit rows of committed batches only."""
         ledger = self.committed(spark)
-        audit = spark.read.parquet(f"{self.out_dir}/audit")
+        audit = VersionedTable(f"{self.out_dir}/audit").current(spark)
         return audit.join(ledger.select("batch_id"), "batch_id", "left_semi")
 
+    def facts(self, spark: SparkSession) -> DataFrame:
+        """Fact rows appended by committed batches."""
+        ledger = self.committed(spark)
+        keys = [str(r[0]) for r in ledger.select("batch_id").collect()]
+        table = VersionedTable(f"{self.out_dir}/stock_counts")
+        parts = [table.current(spark, key=k) for k in keys]
+        out = None
+        for p in parts:
+            if p is not None:
+                out = p if out is None else out.unionByName(p)
+        return out
+
 
 def run_stream_import(spark: SparkSession, source: str, masters: Masters, out_dir: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -117,13 +132,14 @@ def outcome_counts_stream(lines: DataFrame, masters: Masters) -> DataFrame:
 
 def run_outcome_counts(spark: SparkSession, source: str, masters: Masters, out_path: str, checkpoint: str,
                        available_now: bool = True):
-    """Keep ``out_path`` equal to the current counts: each micro-batch receives the full
-    aggregate (complete mode) and overwrites the table, so a restart from the checkpoint
-    never double counts."""
+    """Keep the versioned table at ``out_path`` equal to the current counts: each
+    micro-batch receives the full aggregate (complete mode) and commits it as the new
+    version, so a restart from the checkpoint never double counts."""
     counts = outcome_counts_stream(count_lines_stream(spark, source), masters)
+    table = VersionedTable(out_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        table.commit(batch)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -136,7 +152,7 @@ def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     query = run_outcome_counts(spark, _landing_glob(folder), Masters.load(spark, folder), f"{out_dir}/counts",
                                f"{out_dir}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/counts").select(
+    return VersionedTable(f"{out_dir}/counts").current(spark).select(
         "landing_day", "status", "step_name", F.col("lines").cast("bigint"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktally.plans import imports, incremental, jobs
 from stocktally.sources.tables import Masters, read_count_lines
+from stocktally.sources.versioned import VersionedTable
 from stocktally.streaming.imports import run_outcome_counts, run_stream_import
 
 
@@ -19,11 +20,11 @@ def test_strict_run_rerun_replaces(spark, sf0001, tmp_path):
     first = jobs.run_strict_import(spark, lines, masters, out, "r1", ts)
     again = jobs.run_strict_import(spark, lines, masters, out, "r1", ts)
     jobs.run_strict_import(spark, lines, masters, out, "r2", ts)
-    audit = spark.read.parquet(first.audit)
+    audit = jobs.current_audit(spark, out)
     n = lines.count()
     assert audit.where(F.col("run_id") == "r1").count() == n
     assert audit.where(F.col("run_id") == "r2").count() == n
-    facts = spark.read.parquet(first.facts)
+    facts = jobs.current_facts(spark, out)
     assert facts.count() == audit.where((F.col("run_id") == "r2") & (F.col("status") == "Success")).count()
     assert first.summary == again.summary and first.summary.startswith("Error ")
     for path in first.reports.values():
@@ -69,6 +70,21 @@ def test_stream_import_matches_batch_and_resumes(spark, sf0001, tmp_path):
     batch = imports.import_counts_strict(spark, sf0001).select(*cols)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert handler.facts(spark).count() == batch.where(F.col("status") == "Success").count()
+
+
+def test_lenient_run(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    lines = read_count_lines(spark, sf0001)
+    result = jobs.run_lenient_import(spark, lines, Masters.load(spark, sf0001), out, "r1", dt.datetime(2026, 1, 1))
+    assert "invalid dates:" in result.summary
+    audit = jobs.current_audit(spark, out)
+    assert audit.count() == lines.count()
+    facts = jobs.current_facts(spark, out)
+    assert facts.count() == audit.where(F.coalesce(F.col("status"), F.lit("")) != "Error").count()
+    parts = glob.glob(os.path.join(result.reports["cost_change"], "part-*.csv"))
+    with open(parts[0], "rb") as fh:
+        assert fh.readline().startswith(b"file_name;line_no;received_ts;product_code")
 
 
 def test_stream_outcome_counts_restart(spark, sf0001, tmp_path):
@@ -78,5 +94,5 @@ def test_stream_outcome_counts_restart(spark, sf0001, tmp_path):
     masters = Masters.load(spark, sf0001)
     for _ in range(2):
         run_outcome_counts(spark, source, masters, out, ckpt).awaitTermination()
-    counts = spark.read.parquet(out)
+    counts = VersionedTable(out).current(spark)
     assert counts.agg(F.sum("lines")).collect()[0][0] == read_count_lines(spark, sf0001).count()
