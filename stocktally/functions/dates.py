@@ -30,3 +30,8 @@ def lenient_date(c) -> Column:
     c = _col(c)
     text = F.translate(c, "/", "-")
     return F.when(F.length(c) == 10, _real_iso_day(text))
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
-from stocktally.functions import norm, strict_date
+from stocktally.functions import norm, strict_date, utc_day
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 def late_count_lines(lines: DataFrame, days: int = 30) -> DataFrame:
     """Lines that landed more than ``days`` days after their (strictly parsed) count day."""
     d = strict_date(norm("count_date"))
-    late = F.datediff(F.to_date(F.col("received_ts")), d)
+    late = F.datediff(utc_day("received_ts"), d)
     return (lines.select(*S.LINE_ID, d.alias("count_date"), late.cast("bigint").alias("days_late"))
             .where(F.col("days_late") > days))
 

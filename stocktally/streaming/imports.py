@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
+from stocktally.functions import utc_day
 from stocktally.operators import strict
 from stocktally.plans.imports import strict_facts
 from stocktally.session import scratch_path
@@ -126,7 +127,7 @@ def outcome_counts_stream(lines: DataFrame, masters: Masters) -> DataFrame:
     """Running strict outcome counts per landing day, status and step (a stateful
     streaming aggregate; its state is one counter per key)."""
     outcome = strict.finish(strict.evaluate(lines, masters), numbered=False)
-    return (outcome.groupBy(F.to_date("received_ts").alias("landing_day"), "status", "step_name")
+    return (outcome.groupBy(utc_day("received_ts").alias("landing_day"), "status", "step_name")
             .agg(F.count(F.lit(1)).alias("lines")))
 
 

@@ -81,3 +81,16 @@ def test_lenient_clean(spark):
 @pytest.mark.parametrize("text,expected", [("5000329", "5000329"), ("0.001", "0.001")])
 def test_strict_quantity_keeps_plain_numbers(spark, text, expected):
     assert _one_col(spark, [text], lambda c: strict_decimal(norm(c), 3)) == [Decimal(expected)]
+
+
+def test_utc_day_ignores_session_zone(spark):
+    import datetime as dt
+    from stocktally.functions import utc_day
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.sql("select timestamp'2024-01-31 23:30:00 UTC' as ts")
+        assert df.select(utc_day("ts")).collect()[0][0] == dt.date(2024, 1, 31)
+        df2 = spark.sql("select timestamp'2024-02-01 01:30:00 UTC' as ts")
+        assert df2.select(utc_day("ts")).collect()[0][0] == dt.date(2024, 2, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
