@@ -161,7 +161,7 @@ def normalized_fields() -> list[Column]:
 
 
 def finish(df: DataFrame, numbered: bool) -> DataFrame:
-    """Outcome columns of the strict contract from an evaluated (and maybe numbered) frame."""
+    """Outcome columns of the strict rule set from an evaluated (and maybe numbered) frame."""
     sheet = F.col("sheet_id") if numbered else None
     seq = F.col("seq_no") if numbered else None
     df = df.withColumn("_fail6", unloadable_column(sheet, seq))
