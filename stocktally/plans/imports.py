@@ -243,3 +243,13 @@ LOAD_COUNTS_STRICT_SQL = (
     "SELECT location_id, company_id, sheet_id, seq_no AS line_no, product_id, variant_id, "
     "CAST(NULL AS VARCHAR) AS lot_id, count_date, quantity, unit_cost FROM (" + IMPORT_COUNTS_STRICT_SQL
     + ") WHERE status = 'Success'")
+LOAD_COUNTS_LENIENT_SQL = (
+    "SELECT location_id, company_id, sheet_id, seq_no AS line_no, product_id, variant_id, "
+    "CAST(NULL AS VARCHAR) AS lot_id, count_date, try_cast(quantity AS DECIMAL(12, 3)) AS quantity, "
+    "try_cast(unit_cost AS DECIMAL(15, 6)) AS unit_cost, 2 AS user_id, 'ORIGINÁRIO DE CONVERSAO PY' AS description "
+    "FROM (" + IMPORT_COUNTS_LENIENT_SQL + ") WHERE coalesce(status, '') <> 'Error'")
+INVALID_DATE_COUNT_SQL = (
+    "SELECT count(*) FILTER (WHERE count_date IS NULL) AS invalid FROM (" + IMPORT_COUNTS_LENIENT_SQL + ")")
+NUMBER_LINES_LENIENT_SQL = (
+    "SELECT file_name, line_no, received_ts, 1 AS sheet_id, "
+    "row_number() OVER (ORDER BY received_ts, file_name, line_no) AS seq_no FROM count_lines")
