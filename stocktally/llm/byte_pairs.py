@@ -13,10 +13,11 @@ import base64
 import os
 import re
 import string
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -66,64 +67,82 @@ class BytePairEncoder:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
+        self.next_tokens: dict[int, int] = {}
         self.prefixes: dict[int, int | None] = {}
-        self.short_pieces = _Remembered(self.encode_piece)
+        self.short_pieces = _Remembered(lambda piece: array("i", self.encode_piece(piece)).tobytes())
         self.words = _Remembered(self._encode_word)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a text."""
+        return np.frombuffer(self.encode_packed(text), np.int32)
+
+    def encode_packed(self, text: str) -> bytes:
+        """The token ids of a text as the bytes of 32-bit numbers, which join faster than numbers do."""
         first, *rest = _CUT.split(text)
-        return [*self._encode_span(first), *chain.from_iterable(map(self.words.__getitem__, rest))]
+        return self._encode_span(first) + b"".join(map(self.words.__getitem__, rest))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def _encode_span(self, span: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.short_pieces.__getitem__, self.pieces.findall(span))))
+    def _encode_span(self, span: str) -> bytes:
+        return b"".join(map(self.short_pieces.__getitem__, self.pieces.findall(span)))
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         """The tokens of a word that a space precedes."""
         letters = word.rstrip(string.punctuation)
         if not letters.isalpha():
             return self._encode_span(" " + word)
         marks = word[len(letters):]  # without letters after them, they are one match of the pattern
         found = self.short_pieces[" " + letters]
-        return (*found, *self.short_pieces[marks]) if marks else found
+        return found + self.short_pieces[marks] if marks else found
 
-    def encode_piece(self, text: str) -> tuple[int, ...]:
+    def encode_piece(self, text: str) -> list[int]:
         """The tokens of one match of the split pattern."""
         piece = text.encode()
         if piece in self.ranks:
-            return (self.ranks[piece],)
-        size, tokens, fits, shown = len(piece), self.tokens, self.fits, piece.decode("latin-1")
+            return [self.ranks[piece]]
+        size, lengths, next_tokens, shown = len(piece), self.lengths, self.next_tokens, piece.decode("latin-1")
         longest_from = self.automaton.iter_long  # every byte is a token, so the first match starts at once
         path: list[int] = []
-        position, last, dead_ends = 0, None, set()
-        token = next(longest_from(shown))[1]
+        position, last, dead_ends = 0, -1, set()
+        longest = next(longest_from(shown))[1]
         while True:
-            while token is not None:
-                fit = fits.get((last, token))
-                if fit is None:
-                    fit = self._fit(last, token)
-                if fit and (end := position + len(tokens[token])) not in dead_ends:
+            token = next_tokens.get(last << 32 | longest)
+            if token is None:
+                token = self._next_token(last, longest)
+            if token < 0:  # the one valid encoding up to here can't go on
+                dead_ends.add(position)
+                longest = path.pop()
+                position -= lengths[longest]
+                last = path[-1] if path else -1
+            else:
+                end = position + lengths[token]
+                if end not in dead_ends:
                     path.append(token)
                     if end == size:
-                        return tuple(path)
-                    position, last, token = end, token, next(longest_from(shown, end))[1]
-                    break
-                token = self._shorter(token)
-            else:  # the one valid encoding up to here can't go on
+                        return path
+                    position, last, longest = end, token, next(longest_from(shown, end))[1]
+                    continue
+                longest = token
+            while (longest := self._shorter(longest)) is None:
                 dead_ends.add(position)
-                token = path.pop()
-                position -= len(tokens[token])
-                last = path[-1] if path else None
-                token = self._shorter(token)
-
-    def _fit(self, left: int | None, right: int) -> bool:
-        """Whether BPE keeps these two tokens apart and whole (left None: whether it makes the token)."""
-        tokens = [right] if left is None else [left, right]
-        fit = self.fits[left, right] = self._merge(self.decode(tokens)) == tokens
-        return fit
+                longest = path.pop()
+                position -= lengths[longest]
+                last = path[-1] if path else -1
+
+    def _next_token(self, left: int, longest: int) -> int:
+        """The longest token that ``longest`` starts with and that BPE leaves whole after ``left``, or -1.
+
+        ``left`` is -1 at the start of a piece."""
+        token: int | None = longest
+        while token is not None:
+            tokens = [token] if left < 0 else [left, token]
+            if self._merge(self.decode(tokens)) == tokens:
+                break
+            token = self._shorter(token)
+        found = self.next_tokens[left << 32 | longest] = -1 if token is None else token
+        return found
 
     def _shorter(self, token: int) -> int | None:
         """The longest token that the given one starts with, other than itself."""
@@ -169,8 +188,14 @@ def encode_texts(df: DataFrame, rank_file: bytes, key: str = "doc_id", text: str
     shared = df.sparkSession.sparkContext.broadcast(rank_file)
 
     def build():
-        encode = encoder_for(shared.value).encode
-        return lambda texts: [[encode(t) if t else [] for t in texts]]
+        encode = encoder_for(shared.value).encode_packed
+
+        def work(texts):
+            packed = [encode(t) if t else b"" for t in texts]
+            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+            return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))]
+
+        return work
 
     return map_texts(df, key, text, {"token_ids": "array<int>"}, build, carry)
 
@@ -180,11 +205,15 @@ def decode_tokens(df: DataFrame, rank_file: bytes, key: str = "doc_id", tokens:
     shared = df.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches):
-        decode = encoder_for(shared.value).decode
+        encoder = encoder_for(shared.value)
+        tokens = np.empty(max(encoder.tokens) + 1, object)
+        tokens[list(encoder.tokens)] = list(encoder.tokens.values())
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(start, ROWS_AT_A_TIME)
-                texts = [decode(ids or ()) for ids in part.column(1).to_pylist()]
+                stops = np.cumsum(part.column(1).value_lengths().fill_null(0).to_numpy())
+                pieces = tokens[part.column(1).flatten().to_numpy()].tolist()
+                texts = [b"".join(pieces[a:b]) for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  ["_key", "_ids", "decoded"])
 

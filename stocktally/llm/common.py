@@ -32,7 +32,7 @@ def map_texts(df: DataFrame, key: str, text: str, columns: dict[str, str],
     """``key`` plus new ``columns`` (name: type) computed from whole texts.
 
     ``build`` runs once per task and returns a function from a list of texts to one list
-    per column.  Only the key, the text and an int column to ``carry`` along are sent to Python;
+    or Arrow array per column.  Only the key, the text and an int column to ``carry`` along are sent to Python;
     other columns are left out, so their names can't clash."""
     names, types = list(columns), [ARROW_TYPES[t] for t in columns.values()]
     kept = ["_key"] if carry is None else ["_key", "_carried"]
@@ -44,7 +44,8 @@ def map_texts(df: DataFrame, key: str, text: str, columns: dict[str, str],
                 part = batch.slice(start, ROWS_AT_A_TIME)
                 values = work(part.column(len(kept)).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:len(kept)], *(pa.array(v, t) for v, t in zip(values, types))], [*kept, *names])
+                    [*part.columns[:len(kept)], *(v if isinstance(v, pa.Array) else pa.array(v, t)
+                                                      for v, t in zip(values, types))], [*kept, *names])
 
     sent = [F.col(key).cast("bigint").alias("_key"), F.col(carry or key).cast("int").alias("_carried")]
     narrow = df.select(*sent[:len(kept)], F.col(text).alias("_text"))
