@@ -89,8 +89,9 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100, key: str = "doc_i
     shares a chunk of it; the copy there is the one to keep.  Null and empty texts have no passages,
     and rows that repeat a key count as one document."""
     chunks = stored(chunk_table(docs, key, text), "chunks").withColumnRenamed(key, "_key")
-    shared = (chunks.groupBy("digest").agg(F.min("_key").alias("first_id"), F.max("_key").alias("last_id"))
-              .where("first_id < last_id").select("digest", "first_id"))
+    # Stored, so that the join deals out both sides anew and can split a very common chunk.
+    shared = stored(chunks.groupBy("digest").agg(F.min("_key").alias("first_id"), F.max("_key").alias("last_id"))
+                    .where("first_id < last_id").select("digest", "first_id"), "shared-chunks")
     found = chunks.join(shared, "digest").select(
         "_key", "start_byte", (F.col("start_byte") + F.col("size")).alias("end_byte"), "first_id").distinct()
     by_place = Window.partitionBy("_key").orderBy("start_byte")
