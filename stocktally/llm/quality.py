@@ -18,7 +18,7 @@ from stocktally.llm.common import labelled_sample, map_texts
 from stocktally.llm.toxicity import fit_curve
 from stocktally.sources.tables import read_table
 
-# Bound of the labelled documents that the classifier learns from; every fourth one calibrates it.
+# Bound of the labelled documents that the classifier learns from; about a quarter of them calibrate it.
 TRAINING_ROWS = 3_000
 HASH_BITS = 14
 SLICE_BYTES = 1 << 20
@@ -107,7 +107,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key:
     starts = grams.offsets.to_numpy()
     names, values = grams.flatten().to_numpy(), shares.flatten().to_numpy()
     row_of = np.repeat(np.arange(len(answers)), np.diff(starts))
-    held = np.arange(len(answers)) % 4 == 3
+    held = np.random.default_rng(5).random(len(answers)) < 0.25
     balance = np.where(answers > 0, 0.5 / answers[~held].mean().clip(1e-3, 1), 0.5 / (1 - answers[~held].mean()).clip(1e-3, 1))
     balance = np.where(held, 0, balance) / np.count_nonzero(~held)
     weights, bias = np.zeros(2 << HASH_BITS), 0.0
