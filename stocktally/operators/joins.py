@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 # Domain tables (companies, locations and their pairs) are broadcast only below this size.
 SMALL_TABLE_ROWS = 100_000
-_SALT_BUCKETS = 4096
-
-
-class TooLargeToBroadcast(ValueError):
-    pass
+_PAIR_BUCKETS = 64
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
@@ -23,19 +19,15 @@ def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
-def bounded_values(df: DataFrame, column: str, max_rows: int = SMALL_TABLE_ROWS) -> list:
-    """Distinct values of a domain column, refusing more than ``max_rows`` of them."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooLargeToBroadcast(f"{column} has more than {max_rows} distinct values")
-    return sorted(r[0] for r in rows)
-
+def with_each(df: DataFrame, domain: DataFrame) -> DataFrame:
+    """Every row of ``df`` with every row of ``domain``, which is meant to be the smaller one.
 
-def bounded_rows(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooLargeToBroadcast(f"more than {max_rows} rows")
-    return rows
+    Both sides meet on a bucket number: the domain's rows are dealt over the buckets, and the rows
+    of ``df`` go to each bucket.  A domain within the broadcast bound travels to ``df``; a larger one
+    is joined by bucket, so the pairs are made in many tasks either way."""
+    dealt = domain.withColumn("_bucket", F.pmod(F.xxhash64(*domain.columns), F.lit(_PAIR_BUCKETS)).cast("int"))
+    spread = df.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(_PAIR_BUCKETS - 1))))
+    return spread.join(checked_broadcast(dealt), "_bucket").drop("_bucket")
 
 
 def guarded_left_join(df: DataFrame, dim: DataFrame, left_keys: Sequence[Column],
@@ -51,12 +43,12 @@ def guarded_left_join(df: DataFrame, dim: DataFrame, left_keys: Sequence[Column]
     live = F.coalesce(active, F.lit(True)) if active is not None else F.lit(True)
     for k in left_keys:
         live = live & k.isNotNull()
-    spread = F.pmod(F.xxhash64(salt), F.lit(_SALT_BUCKETS))
+    spread = F.xxhash64(salt)
     probe = df.withColumn("_jlive", live)
     for i, k in enumerate(left_keys):
         probe = probe.withColumn(f"_jk{i}", F.when(F.col("_jlive"), k))
-    probe = probe.withColumn("_jsalt", F.when(~F.col("_jlive"), spread).otherwise(F.lit(-1)))
-    build = dim.withColumn("_jlive", F.lit(True)).withColumn("_jsalt", F.lit(-1))
+    probe = probe.withColumn("_jsalt", F.when(~F.col("_jlive"), spread).otherwise(F.lit(-1).cast("bigint")))
+    build = dim.withColumn("_jlive", F.lit(True)).withColumn("_jsalt", F.lit(-1).cast("bigint"))
     for i, k in enumerate(right_keys):
         build = build.withColumnRenamed(k, f"_jk{i}")
     on = ["_jlive", "_jsalt", *[f"_jk{i}" for i in range(len(left_keys))]]

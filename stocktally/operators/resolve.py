@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.operators.joins import bounded_values, checked_broadcast
+from stocktally.operators.joins import checked_broadcast, with_each
 
 # Key layout of the product index: mode, two numeric parts and a text part.
 # Unused parts hold 0 / '' so that equality joins never meet nulls.
@@ -39,13 +39,8 @@ def company_location_pairs(companies: DataFrame, locations: DataFrame) -> DataFr
     owned = (locations.where(F.col("owner_company_id").isNotNull())
              .select(F.col("owner_company_id").alias("company_id"), "location_id")
              .join(company_ids, "company_id", "left_semi"))
-    # companies is a fixed-size domain table; its ids are expanded onto shared locations
-    ids = bounded_values(company_ids, "company_id")
-    shared = (locations.where(F.col("owner_company_id").isNull())
-              .select(F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids]
-                                        or [F.lit(None).cast("bigint")])).alias("company_id"),
-                      "location_id")
-              .where(F.col("company_id").isNotNull()))
+    shared = with_each(locations.where(F.col("owner_company_id").isNull()).select("location_id"),
+                       company_ids).select("company_id", "location_id")
     return owned.unionByName(shared).where(F.col("location_id").isNotNull()).distinct()
 
 

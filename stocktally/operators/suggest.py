@@ -13,11 +13,14 @@ from stocktally.operators.resolve import first_match
 
 
 def description_key(c) -> F.Column:
-    """Comparable form of an item description: the part before a ' – ' or ' - ' remark,
-    upper case, Latin accents removed, punctuation and repeated spaces collapsed."""
-    col = F.col(c) if isinstance(c, str) else c
-    head = F.regexp_extract(col, r"^(.*?)(?:\s+[–-]\s+.*)?$", 1)
-    return F.nullif(fold_text(head), F.lit(""))
+    """Comparable form of a whole item description: upper case, Latin accents removed,
+    punctuation and repeated spaces collapsed."""
+    return F.nullif(fold_text(F.col(c) if isinstance(c, str) else c), F.lit(""))
+
+
+def without_remark(c: str) -> F.Column:
+    """A description without what follows its last ' – ' or ' - '."""
+    return F.regexp_replace(c, r"(?s)\s+[–-]\s+(?!.*\s[–-]\s).*$", "")
 
 
 def description_index(variants: DataFrame, products: DataFrame) -> DataFrame:
@@ -44,12 +47,21 @@ def description_index(variants: DataFrame, products: DataFrame) -> DataFrame:
 
 def suggest_variants(unresolved: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
     """For each unresolved line (with ``description`` and ``line_uid``), the suggested
-    product and variant, what matched, and how many variants shared that description."""
+    product and variant, what matched, and how many variants shared that description.
+
+    The whole description is looked up first; only if no item has it, the text before its last
+    remark is."""
     index = description_index(variants, products).select(
         F.col("desc_key").alias("_k"), F.col("product_id").alias("suggested_product_id"),
         F.col("variant_id").alias("suggested_variant_id"), "matched_on", "candidates")
-    return guarded_left_join(unresolved, index, [description_key("description")], ["_k"],
-                             salt=F.col("line_uid"))
+    found = guarded_left_join(unresolved, index, [description_key("description")], ["_k"],
+                              salt=F.col("line_uid"))
+    names = index.columns[1:]
+    second = index.select("_k", *[F.col(c).alias(f"_short_{c}") for c in names])
+    found = guarded_left_join(found, second, [description_key(without_remark("description"))], ["_k"],
+                              salt=F.col("line_uid"), active=F.col("suggested_variant_id").isNull())
+    return (found.withColumns({c: F.coalesce(c, f"_short_{c}") for c in names})
+            .drop(*[f"_short_{c}" for c in names]))
 
 
 def history_profile(facts: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -169,6 +169,17 @@ def lenient_facts(result: DataFrame) -> DataFrame:
                     F.lit(S.LENIENT_FACT_DESCRIPTION).alias("description")))
 
 
+def unfit_lenient_values(result: DataFrame) -> DataFrame:
+    """(line, column_name, value) for each value of a loaded lenient line that the fact table is
+    too narrow for, and which is therefore null in the facts."""
+    wide = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                              (F.col(c).isNotNull() & F.col(c).try_cast(kind).isNull()).alias("unfit"))
+                     for c, kind in (("quantity", S.QTY), ("unit_cost", S.COST))])
+    loaded = result.where(F.coalesce(F.col("status"), F.lit("")) != "Error")
+    return (loaded.select(*S.LINE_ID, F.explode(wide).alias("v")).where("v.unfit")
+            .select(*S.LINE_ID, "v.column_name", "v.value"))
+
+
 def load_counts_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return lenient_facts(lenient_run(spark, folder))
 
@@ -213,9 +224,9 @@ def profile_disagreements(spark: SparkSession, folder: str) -> DataFrame:
         "line_uid", *S.LINE_ID, F.col("status").alias("strict_status"),
         F.col("error_description").alias("strict_error"), *[F.col(c).alias(f"s_{c}") for c in COMPARED])
     le = lenient.evaluate(lines, masters).select(
-        "line_uid", F.col("status").alias("lenient_status"), F.col("error_description").alias("lenient_error"),
+        "line_uid", *S.LINE_ID, F.col("status").alias("lenient_status"), F.col("error_description").alias("lenient_error"),
         *[F.col(c).alias(f"l_{c}") for c in COMPARED])
-    both = st.join(le, "line_uid")
+    both = st.join(le, ["line_uid", *S.LINE_ID])
     s_ok = F.col("strict_status") == "Success"
     l_ok = F.coalesce(F.col("lenient_status"), F.lit("")) != "Error"
     differs = F.array_compact(F.array(*[

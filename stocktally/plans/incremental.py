@@ -69,7 +69,8 @@ def run_incremental_import(spark: SparkSession, lines: DataFrame, masters: Maste
                .cache())
     n = entries.count()
     if n:
-        entries.write.mode("append").parquet(ledger.path)
+        # one file, so that a run's landings enter the ledger together or not at all
+        entries.coalesce(1).write.mode("append").parquet(ledger.path)
     entries.unpersist()
     return n
 
