@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocktally.llm.common import stored
+from stocktally.operators.joins import checked_broadcast
 from stocktally.sources.tables import read_table
 
 # Short notices as they stand in file headers, with their SPDX identifiers where there are any.
@@ -99,6 +100,8 @@ def scan_licenses(files: DataFrame, key: str = "doc_id", path: str = "path", tex
                .select("folder", F.explode(above).alias("up")).select("folder", "up.depth", "up.above")
                .join(decided, "above").groupBy("folder")
                .agg(F.max(F.struct("depth", "above", "given")).alias("near")))
+    # Stored and only sent along if short, so that a folder with very many files can be split.
+    nearest = checked_broadcast(stored(nearest, "folder-licenses"))
     found = places.join(own.select("_key", "own"), "_key", "left").join(nearest, "folder", "left")
     license_ = F.coalesce("own", "near.given")
     return found.select(F.col("_key").alias(key), license_["license"].alias("license"),
