@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the checkpoint folder (not created yet)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
