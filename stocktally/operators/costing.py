@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.numbers import first_positive, truncate_decimal
+from stocktally.operators.joins import guarded_left_join
 from stocktally.schemas import LENIENT_COST_NOTE, NOTE_DEFAULT_COST, NOTE_POLICY_COST, POLICY_COST
 
 POLICY_KEYS = ["product_id", "variant_id", "company_id"]
@@ -38,11 +39,10 @@ def effective_policy_cost(price_policy: DataFrame) -> DataFrame:
     return rows.select(*POLICY_KEYS, cost.alias("cost"), source.alias("source"))
 
 
-def strict_policy_choice() -> tuple[Column, Column]:
-    """(cost, matched) over the joined policy columns: the first positive in strict order,
-    truncated to 6 places, and whether a policy row was found."""
-    return (truncate_decimal(first_positive(*STRICT_PRIORITY), 6, 31),
-            F.col("_policy_found").isNotNull())
+def strict_policy_choice() -> Column:
+    """The strict cost over the policy columns: the first positive one in strict order, truncated to
+    6 places; null if none is positive."""
+    return truncate_decimal(first_positive(*STRICT_PRIORITY), 6, 31)
 
 
 def fill_cost_strict(cost: Column, policy_cost: Column) -> tuple[Column, Column]:
@@ -76,7 +76,6 @@ def with_policy(df: DataFrame, price_policy: DataFrame, keys: list[Column], salt
                 active: Column | None = None) -> DataFrame:
     """Left-join the deduplicated policy row on (product, variant, company) for active
     rows; adds the four costs and ``_policy_found``."""
-    from stocktally.operators.joins import guarded_left_join
     pol = policy_rows(price_policy).withColumn("_policy_found", F.lit(True))
     return guarded_left_join(df, pol, keys, POLICY_KEYS, salt=salt, active=active)
 
@@ -85,10 +84,7 @@ def fill_facts_strict(facts: DataFrame, price_policy: DataFrame) -> DataFrame:
     """Strict cost fill over count facts (one output row per fact row)."""
     joined = with_policy(facts, price_policy, [F.col("product_id"), F.col("variant_id"), F.col("company_id")],
                          salt=F.col("line_uid"), active=~F.coalesce(F.col("unit_cost") > 0, F.lit(False)))
-    chosen, _ = strict_policy_choice()
-    policy_cost = F.when(F.col("_policy_found").isNotNull(),
-                         F.coalesce(chosen, F.lit(None)))
-    cost, note = fill_cost_strict(F.col("unit_cost"), policy_cost)
+    cost, note = fill_cost_strict(F.col("unit_cost"), strict_policy_choice())
     return joined.select("sheet_id", "line_no", "product_id", "variant_id", "company_id",
                          cost.cast("decimal(31,6)").alias("unit_cost"), note.alias("cost_note"))
 

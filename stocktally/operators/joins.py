@@ -12,10 +12,11 @@ SMALL_TABLE_ROWS = 100_000
 _PAIR_BUCKETS = 64
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Broadcast hint for a side whose row count is verified to be at most ``max_rows``;
-    larger sides are returned unhinted so the planner (and AQE) choose a shuffle join."""
-    n = df.limit(max_rows + 1).count()
+    larger sides are returned unhinted so the planner (and AQE) choose a shuffle join.
+    ``source`` is counted instead if given: a table that ``df`` was derived from without growing."""
+    n = (df if source is None else source).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -40,17 +41,13 @@ def guarded_left_join(df: DataFrame, dim: DataFrame, left_keys: Sequence[Column]
     dummy key derived from ``salt`` (a deterministic per-row value such as
     ``line_uid``) so that they spread evenly over the shuffle.
     """
-    live = F.coalesce(active, F.lit(True)) if active is not None else F.lit(True)
-    for k in left_keys:
-        live = live & k.isNotNull()
-    spread = F.xxhash64(salt)
-    probe = df.withColumn("_jlive", live)
-    for i, k in enumerate(left_keys):
-        probe = probe.withColumn(f"_jk{i}", F.when(F.col("_jlive"), k))
-    probe = probe.withColumn("_jsalt", F.when(~F.col("_jlive"), spread).otherwise(F.lit(-1).cast("bigint")))
-    build = dim.withColumn("_jlive", F.lit(True)).withColumn("_jsalt", F.lit(-1).cast("bigint"))
-    for i, k in enumerate(right_keys):
-        build = build.withColumnRenamed(k, f"_jk{i}")
-    on = ["_jlive", "_jsalt", *[f"_jk{i}" for i in range(len(left_keys))]]
-    joined = probe.join(build, on, "left")
-    return joined.drop(*on)
+    keys = [f"_jk{i}" for i in range(len(left_keys))]
+    probe = df.withColumns(dict(zip(keys, left_keys)))
+    live = F.lit(True) if active is None else F.coalesce(active, F.lit(False))
+    for k in keys:
+        live = live & F.col(k).isNotNull()
+    # a salt of live rows equals the other side's; those of the others are never negative
+    probe = probe.withColumn("_jsalt", F.when(live, F.lit(-1).cast("bigint"))
+                             .otherwise(F.shiftrightunsigned(F.xxhash64(salt), 1)))
+    build = dim.withColumnsRenamed(dict(zip(right_keys, keys))).withColumn("_jsalt", F.lit(-1).cast("bigint"))
+    return probe.join(build, ["_jsalt", *keys], "left").drop("_jsalt", *keys)

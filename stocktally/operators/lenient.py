@@ -9,6 +9,8 @@ product, company, location, quantity or date fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,11 @@ def mapping_note() -> Column:
                                                     F.lit(S.NOTE_CCO_VARIANT), _c("variant_code"))))
 
 
-def evaluate(lines: DataFrame, masters: Masters) -> DataFrame:
+def evaluate(lines: DataFrame, masters: Masters, carry: Sequence[str] = ()) -> DataFrame:
     """All lenient stages for every line (no numbering): adds cleaned fields ``c_*``,
-    resolved ids, parsed values, filled cost, notes, status, step and errors."""
-    df = lines.select(*S.LINE_ID, "line_uid", *[F.col(c).alias(f"raw_{c}") for c in S.CONTENT_FIELDS],
+    resolved ids, parsed values, filled cost, notes, status, step and errors.  Columns named in
+    ``carry`` stay as they are."""
+    df = lines.select(*S.LINE_ID, "line_uid", *carry, *[F.col(c).alias(f"raw_{c}") for c in S.CONTENT_FIELDS],
                       *[(blank_to_null(lenient_clean(F.col(c))) if c in _BLANK_IS_NULL
                          else lenient_clean(F.col(c))).alias(f"c_{c}") for c in S.CONTENT_FIELDS])
     mode = _c("match_mode")
@@ -79,16 +82,15 @@ def evaluate(lines: DataFrame, masters: Masters) -> DataFrame:
     df = df.withColumn("mapping_note", mapping_note())
     df = resolve_company_location_lenient(df, masters.companies, masters.locations,
                                           key_digits(_c("company")), key_digits(_c("location")))
-    df = (df.withColumn("_qty", lenient_decimal(_c("quantity"), 3))
-          .withColumn("_cost", lenient_decimal(_c("unit_cost"), 2))
-          .withColumn("_date", lenient_date(_c("count_date"))))
+    df = df.withColumns({"_qty": lenient_decimal(_c("quantity"), 3), "_cost": lenient_decimal(_c("unit_cost"), 2),
+                         "_date": lenient_date(_c("count_date"))})
     needs_cost = F.coalesce(F.col("_cost") <= 0, F.lit(True))
     df = with_policy(df, masters.price_policy,
                      [F.col("_product_id"), F.col("_variant_id"), F.col("company_id")],
                      salt=F.col("line_uid"), active=needs_cost)
     cost, note = fill_cost_lenient(F.col("_cost"), F.col("_policy_found").isNotNull(),
                                    lenient_policy_choice())
-    df = df.withColumn("_cost_final", cost.try_cast(S.LENIENT_COST)).withColumn("cost_note", note)
+    df = df.withColumns({"_cost_final": cost.try_cast(S.LENIENT_COST), "cost_note": note})
 
     checks = [
         (F.col("_variant_id").isNotNull(), S.LENIENT_NOT_FOUND),
@@ -107,29 +109,24 @@ def evaluate(lines: DataFrame, masters: Masters) -> DataFrame:
                     .otherwise(F.lit(S.LENIENT_DATE[1])))
              .otherwise(pipe_text))
     step = F.when(F.size(steps) == 1, F.element_at(steps, 1)).when(F.size(steps) > 1, F.lit(""))
-    return (df.withColumn("status", F.when(F.size(steps) > 0, F.lit("Error")))
-            .withColumn("step_name", step)
-            .withColumn("error_description", error)
-            .withColumn("errors", F.concat(piped, F.when(~date_ok, F.array(F.lit(S.LENIENT_DATE[1])))
-                                           .otherwise(F.array().cast("array<string>"))))
-            .withColumn("product_id", F.col("_product_id"))
-            .withColumn("variant_id", F.col("_variant_id"))
-            .withColumn("count_date", F.col("_date"))
-            .withColumn("quantity", F.col("_qty"))
-            .withColumn("unit_cost", F.col("_cost_final")))
+    return df.withColumns({
+        "status": F.when(F.size(steps) > 0, F.lit("Error")), "step_name": step, "error_description": error,
+        "errors": F.concat(piped, F.when(~date_ok, F.array(F.lit(S.LENIENT_DATE[1])))
+                           .otherwise(F.array().cast("array<string>"))),
+        "product_id": F.col("_product_id"), "variant_id": F.col("_variant_id"), "count_date": F.col("_date"),
+        "quantity": F.col("_qty"), "unit_cost": F.col("_cost_final")})
 
 
 OUTCOME_COLUMNS = ("status", "step_name", "error_description", "product_id", "variant_id", "company_id",
-                   "location_id", "count_date", "quantity", "unit_cost", "mapping_note", "cost_note",
-                   "sheet_id", "seq_no")
+                   "location_id", "count_date", "quantity", "unit_cost", "mapping_note", "cost_note")
 
 
-def import_lenient(lines: DataFrame, masters: Masters, sheet_id: int = 1) -> DataFrame:
+def import_lenient(lines: DataFrame, masters: Masters, sheet_id: int = 1, text: bool = False) -> DataFrame:
     """Every line with its lenient outcome; one sheet for the run and ``seq_no`` 1..N
-    over all lines ordered by (received_ts, file_name, line_no)."""
-    evaluated = evaluate(lines, masters)
-    # cleaned text is recomputed from the landed text where needed, not shuffled
-    evaluated = evaluated.drop(*[f"c_{c}" for c in S.CONTENT_FIELDS])
+    over all lines ordered by (received_ts, file_name, line_no).  ``text`` keeps the landed text as
+    ``raw_*`` for reports and audits; without it the numbering moves and stores outcomes only."""
+    evaluated = evaluate(lines, masters).select(
+        *S.LINE_ID, "line_uid", *[f"raw_{c}" for c in S.CONTENT_FIELDS if text], *OUTCOME_COLUMNS, "errors")
     numbered = sequence(evaluated, ["received_ts", "file_name", "line_no", "line_uid"], out="seq_no",
                         label="lenient-import")
     return numbered.withColumn("sheet_id", F.lit(sheet_id).cast("bigint"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktally.operators.joins import guarded_left_join
+from stocktally.operators.joins import checked_broadcast, guarded_left_join
 from stocktally.session import scratch_path
 
 _PART_BITS = 33
@@ -102,7 +102,7 @@ def number_sheets_and_lines(rows: DataFrame, eligible: Column, first_sheet_id: i
                         label=label)
     groups = numbered.where(F.col(line_out).isNotNull()).select(*group_keys).distinct()
     sheets = rank_groups(groups, first_sheet_id, sheet_out, group_keys)
-    sheets = sheets.select(*[F.col(k).alias(f"_s_{k}") for k in group_keys], sheet_out)
+    sheets = checked_broadcast(sheets.select(*[F.col(k).alias(f"_s_{k}") for k in group_keys], sheet_out), source=groups)
     return guarded_left_join(numbered, sheets, [F.col(k) for k in group_keys],
                              [f"_s_{k}" for k in group_keys], salt=F.col(salt),
                              active=F.col(line_out).isNotNull())

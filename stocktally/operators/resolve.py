@@ -44,42 +44,41 @@ def company_location_pairs(companies: DataFrame, locations: DataFrame) -> DataFr
     return owned.unionByName(shared).where(F.col("location_id").isNotNull()).distinct()
 
 
+def _with_company_and_owners(df: DataFrame, companies: DataFrame, locations: DataFrame,
+                             company_num: Column, location_num: Column) -> DataFrame:
+    """Adds ``company_id`` (the number when that company exists), ``_l`` (the number when that location
+    exists), ``_owners`` (that location's owners) and ``_shared`` (whether it has a row without owner)."""
+    company_ids = checked_broadcast(
+        companies.select(F.col("company_id").alias("_c")).where("_c is not null").distinct(), source=companies)
+    owners = checked_broadcast(
+        locations.where("location_id is not null").groupBy(F.col("location_id").alias("_l"))
+        .agg(F.collect_set("owner_company_id").alias("_owners"),
+             F.bool_or(F.col("owner_company_id").isNull()).alias("_shared")), source=locations)
+    return (df.withColumns({"_cnum": company_num, "_lnum": location_num})
+            .join(company_ids, F.col("_cnum") == F.col("_c"), "left")
+            .join(owners, F.col("_lnum") == F.col("_l"), "left").withColumnRenamed("_c", "company_id"))
+
+
+def _open_to(owner: Column) -> Column:
+    return F.col("_shared") | F.array_contains("_owners", owner)
+
+
 def resolve_company_location_strict(df: DataFrame, companies: DataFrame, locations: DataFrame,
                                     company_num: Column, location_num: Column) -> DataFrame:
-    """Adds ``company_id`` (the number when that company exists) and ``location_id`` (the
-    number when (company_id, location) is a valid pair), by broadcast lookups of the
-    fixed-size domain tables."""
-    company_ids = checked_broadcast(
-        companies.select(F.col("company_id").alias("_c")).where(F.col("_c").isNotNull()).distinct())
-    pairs = checked_broadcast(
-        company_location_pairs(companies, locations)
-        .select(F.col("company_id").alias("_pc"), F.col("location_id").alias("_pl")))
-    out = (df.withColumn("_cnum", company_num).withColumn("_lnum", location_num)
-           .join(company_ids, F.col("_cnum") == F.col("_c"), "left")
-           .withColumn("company_id", F.col("_c")).drop("_c"))
-    out = (out.join(pairs, (F.col("company_id") == F.col("_pc")) & (F.col("_lnum") == F.col("_pl")), "left")
-           .withColumn("location_id", F.col("_pl")).drop("_pc", "_pl"))
-    return out.drop("_cnum", "_lnum")
+    """Adds ``company_id`` (the number when that company exists) and ``location_id`` (the number when
+    that location belongs to the company or to nobody)."""
+    out = _with_company_and_owners(df, companies, locations, company_num, location_num)
+    valid = F.col("company_id").isNotNull() & _open_to(F.col("company_id"))
+    return out.withColumn("location_id", F.when(valid, F.col("_l"))).drop("_cnum", "_lnum", "_l", "_owners", "_shared")
 
 
 def resolve_company_location_lenient(df: DataFrame, companies: DataFrame, locations: DataFrame,
                                      company_num: Column, location_num: Column) -> DataFrame:
     """Lenient: the company must exist; the location qualifies when it is owned by that
     number, by nobody, or by 0 -- the shared cases even when the company is unknown."""
-    company_ids = checked_broadcast(
-        companies.select(F.col("company_id").alias("_c")).where(F.col("_c").isNotNull()).distinct())
-    locs = checked_broadcast(
-        locations.where(F.col("location_id").isNotNull())
-        .groupBy(F.col("location_id").alias("_l"))
-        .agg(F.collect_set(F.coalesce(F.col("owner_company_id"), F.lit(0))).alias("_owners")))
-    out = (df.withColumn("_cnum", company_num).withColumn("_lnum", location_num)
-           .join(company_ids, F.col("_cnum") == F.col("_c"), "left")
-           .withColumn("company_id", F.col("_c")).drop("_c")
-           .join(locs, F.col("_lnum") == F.col("_l"), "left"))
-    ok = F.array_contains(F.col("_owners"), F.lit(0)) | F.coalesce(
-        F.array_contains(F.col("_owners"), F.col("_cnum")), F.lit(False))
-    out = out.withColumn("location_id", F.when(F.coalesce(ok, F.lit(False)), F.col("_l")))
-    return out.drop("_cnum", "_lnum", "_l", "_owners")
+    out = _with_company_and_owners(df, companies, locations, company_num, location_num)
+    valid = _open_to(F.col("_cnum")) | _open_to(F.lit(0).cast("bigint"))
+    return out.withColumn("location_id", F.when(valid, F.col("_l"))).drop("_cnum", "_lnum", "_l", "_owners", "_shared")
 
 
 # ---------------------------------------------------------------- product key indexes

@@ -9,20 +9,46 @@ against hot keys, and the domain tables are broadcast.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
 from stocktally.functions import (as_long, failed_messages, is_digits, joined, norm, strict_date,
                                   strict_decimal)
-from stocktally.operators.costing import fill_cost_strict, strict_policy_choice, with_policy
+from stocktally.operators.costing import POLICY_KEYS, fill_cost_strict, policy_rows, strict_policy_choice
 from stocktally.operators.joins import guarded_left_join
 from stocktally.operators.numbering import number_sheets_and_lines
 from stocktally.operators.resolve import (INDEX_KEYS, probe_keys, product_key_index,
                                           resolve_company_location_strict)
+from stocktally.session import stored
 from stocktally.sources.tables import Masters
 
 
+@dataclass(frozen=True)
+class StrictLookups:
+    """Master data in the form the strict rules look it up: one row per item key and per policy key."""
+
+    companies: DataFrame
+    locations: DataFrame
+    items: DataFrame
+    policy: DataFrame
+
+    @classmethod
+    def of(cls, masters: Masters) -> "StrictLookups":
+        items = product_key_index(masters.variants, masters.case_barcodes, masters.legacy_products,
+                                  check_legacy_targets=True).select(
+            *INDEX_KEYS, F.col("product_id").alias("_product_id"), F.col("variant_id").alias("_variant_id"),
+            F.col("lot_controlled").alias("_lot_controlled"))
+        chosen = policy_rows(masters.price_policy).select(*POLICY_KEYS, strict_policy_choice().alias("_policy_cost"))
+        return cls(masters.companies, masters.locations, items, chosen)
+
+    def stored(self) -> "StrictLookups":
+        """The same with the derived tables written once, for jobs that look things up again and again."""
+        return replace(self, items=stored(self.items, "item-keys"), policy=stored(self.policy, "policy-costs"))
+
+
 def normalize_fields(lines: DataFrame) -> DataFrame:
     """The twelve content fields normalised (trim, upper case, ''/'NULL' -> null)."""
     return lines.select(*[norm(c).alias(c) if c in S.CONTENT_FIELDS else F.col(c) for c in lines.columns])
@@ -81,73 +107,86 @@ def _fits_decimal(c: Column, precision: int, scale: int) -> Column:
     return c.isNull() | c.try_cast(f"decimal({precision},{scale})").isNotNull()
 
 
-def evaluate(lines: DataFrame, masters: Masters) -> DataFrame:
+def with_decimal_mark(c: Column, mark: str) -> Column:
+    """A number's text with ``mark`` as its decimal mark rewritten to use a point: with ',' the
+    points only group digits and are dropped."""
+    if mark not in (".", ","):
+        raise ValueError(f"decimal_mark must be '.' or ',', not {mark!r}")
+    return c if mark == "." else F.translate(c, ",.", ".")
+
+
+def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: str = ".") -> DataFrame:
     """Stages 1-5 and the cost fill for every line (no numbering yet).
 
-    Keeps the landed text as ``raw_*`` and adds the normalised fields ``n_*``, ``_e1``/``_e2``/``_e3`` (stage messages),
-    ``_step3``, ``_reached4``, ``_found``, ``_reached5``, ``_lot_controlled``,
-    ``_passed5``, resolved ``_product_id``/``_variant_id``, ``company_id``,
-    ``location_id``, parsed ``_qty``/``_cost``/``_date``, ``_cost_final`` and
-    ``_cost_note``.
+    Keeps the landed text as ``raw_*`` and adds the normalised fields ``n_*``, ``_e1``/``_e2``/``_e3``
+    (stage messages), ``_step3``, ``_reached4``, ``_found``, ``_passed5``, resolved
+    ``_product_id``/``_variant_id``, ``company_id``, ``location_id``, parsed ``_qty``/``_cost``/``_date``,
+    ``_cost_final`` and ``_cost_note``.
     """
+    lookups = masters if isinstance(masters, StrictLookups) else StrictLookups.of(masters)
+    no_messages = F.array().cast("array<string>")
     df = lines.select(*S.LINE_ID, "line_uid", *[F.col(c).alias(f"raw_{c}") for c in S.CONTENT_FIELDS],
                       *[norm(c).alias(f"n_{c}") for c in S.CONTENT_FIELDS])
-    df = df.withColumn("_e1", key_format_messages())
-    df = resolve_company_location_strict(df, masters.companies, masters.locations,
+    df = df.withColumns({"_e1": key_format_messages(),
+                         "_qty": strict_decimal(with_decimal_mark(_n("quantity"), decimal_mark), 3),
+                         "_cost": strict_decimal(with_decimal_mark(_n("unit_cost"), decimal_mark), 6),
+                         "_date": strict_date(_n("count_date"))})
+    df = resolve_company_location_strict(df, lookups.companies, lookups.locations,
                                          as_long(_n("company")), as_long(_n("location")))
-    df = (df.withColumn("_qty", strict_decimal(_n("quantity"), 3))
-          .withColumn("_cost", strict_decimal(_n("unit_cost"), 6))
-          .withColumn("_date", strict_date(_n("count_date"))))
-    df = df.withColumn("_e2", F.when(F.size("_e1") == 0, business_rule_messages())
-                       .otherwise(F.array().cast("array<string>")))
+    df = df.withColumn("_e2", F.when(F.size("_e1") == 0, business_rule_messages()).otherwise(no_messages))
     msgs3, step3 = product_code_messages()
-    df = (df.withColumn("_e3", F.when((F.size("_e1") == 0) & (F.size("_e2") == 0), msgs3)
-                        .otherwise(F.array().cast("array<string>")))
-          .withColumn("_step3", step3))
-    df = df.withColumn("_reached4", (F.size("_e1") == 0) & (F.size("_e2") == 0) & (F.size("_e3") == 0))
-
-    index = product_key_index(masters.variants, masters.case_barcodes, masters.legacy_products,
-                              check_legacy_targets=True).select(
-        *INDEX_KEYS, F.col("product_id").alias("_product_id"), F.col("variant_id").alias("_variant_id"),
-        F.col("lot_controlled").alias("_lot_controlled"))
+    passed2 = (F.size("_e1") == 0) & (F.size("_e2") == 0)
+    df = df.withColumns({"_e3": F.when(passed2, msgs3).otherwise(no_messages), "_step3": step3})
+    df = df.withColumn("_reached4", passed2 & (F.size("_e3") == 0))
+
     keys = probe_keys(_n("match_mode"), as_long(_n("product_code")), as_long(_n("variant_code")),
                       as_long(_n("external_code")), as_long(_n("barcode")),
                       _n("product_code"), _n("variant_code"))
-    df = guarded_left_join(df, index, keys, list(INDEX_KEYS), salt=F.col("line_uid"),
+    df = guarded_left_join(df, lookups.items, keys, list(INDEX_KEYS), salt=F.col("line_uid"),
                            active=F.col("_reached4"))
-    df = (df.withColumn("_found", F.col("_reached4") & F.col("_variant_id").isNotNull())
-          .withColumn("_reached5", F.col("_found")))
-
-    needs_cost = F.col("_reached5") & ~F.coalesce(F.col("_cost") > 0, F.lit(False))
-    df = with_policy(df, masters.price_policy,
-                     [F.col("_product_id"), F.col("_variant_id"), F.col("company_id")],
-                     salt=F.col("line_uid"), active=needs_cost)
-    chosen, found = strict_policy_choice()
-    policy_cost = F.when(found, F.coalesce(chosen, F.lit(None)))
-    cost, note = fill_cost_strict(F.col("_cost"), policy_cost)
-    df = (df.withColumn("_cost_final", F.when(F.col("_reached5"), cost))
-          .withColumn("_cost_note", F.when(F.col("_reached5"), note))
-          .withColumn("_passed5", F.col("_reached5") & ~F.coalesce(F.col("_lot_controlled"), F.lit(False))))
-    return df.drop(*[c for c in df.columns if c in (
-        "managerial_cost", "last_purchase_cost", "invoice_cost", "replacement_cost", "_policy_found")])
-
-
-def unloadable_column(sheet_id: Column | None = None, seq_no: Column | None = None) -> Column:
+    df = df.withColumn("_found", F.col("_reached4") & F.col("_variant_id").isNotNull())
+
+    needs_cost = F.col("_found") & ~F.coalesce(F.col("_cost") > 0, F.lit(False))
+    df = guarded_left_join(df, lookups.policy, [F.col("_product_id"), F.col("_variant_id"), F.col("company_id")],
+                           POLICY_KEYS, salt=F.col("line_uid"), active=needs_cost)
+    cost, note = fill_cost_strict(F.col("_cost"), F.col("_policy_cost"))
+    return df.withColumns({
+        "_cost_final": F.when(F.col("_found"), cost), "_cost_note": F.when(F.col("_found"), note),
+        "_passed5": F.col("_found") & ~F.coalesce(F.col("_lot_controlled"), F.lit(False))}).drop("_policy_cost")
+
+
+def _outcome_before_loading(df: DataFrame, text: bool) -> DataFrame:
+    """What stages 1-5 decided about each line, without the columns they worked on.  The landed text
+    stays only if asked for, since every column here is sorted and stored by the numbering."""
+    step = (F.when(F.size("_e1") > 0, F.lit(S.STEP_KEYS))
+            .when(F.size("_e2") > 0, F.lit(S.STEP_RULES))
+            .when(F.size("_e3") > 0, F.col("_step3"))
+            .when(~F.col("_found"), F.lit(S.STEP_PRODUCT))
+            .when(~F.col("_passed5"), F.lit(S.STEP_LOT))
+            .otherwise(F.lit(S.STEP_OUTPUT)))
+    error = (F.when(F.size("_e1") > 0, joined(F.col("_e1")))
+             .when(F.size("_e2") > 0, joined(F.col("_e2")))
+             .when(F.size("_e3") > 0, joined(F.col("_e3")))
+             .when(~F.col("_found"), F.lit(S.MSG_NOT_FOUND))
+             .when(~F.col("_passed5"), F.lit(S.MSG_LOT_CONTROLLED)))
+    kept = {"company_id": "company_id", "location_id": "location_id", "count_date": "_date", "_qty": "_qty",
+            "_cost_final": "_cost_final"}
+    return df.select(
+        *S.LINE_ID, "line_uid", *[f"raw_{c}" for c in S.CONTENT_FIELDS if text], "_passed5",
+        step.alias("step_name"), error.alias("_error"),
+        F.when(F.col("_reached4"), F.col("_product_id")).alias("product_id"),
+        F.when(F.col("_reached4"), F.col("_variant_id")).alias("variant_id"),
+        *[F.when(F.col("_passed5"), F.col(c)).alias(name) for name, c in kept.items()],
+        F.col("_cost_note").alias("cost_note"))
+
+
+def unloadable_column() -> Column:
     """Name of the first value of a stage-5 survivor that does not fit the fact table."""
-    checks = [("location_id", _fits_int32(F.col("location_id"))),
-              ("company_id", _fits_int32(F.col("company_id")))]
-    if sheet_id is not None:
-        checks.append(("sheet_id", _fits_int32(sheet_id)))
-    if seq_no is not None:
-        checks.append(("seq_no", _fits_int32(seq_no)))
-    checks += [("product_id", _fits_int32(F.col("_product_id"))),
-               ("variant_id", _fits_int32(F.col("_variant_id"))),
-               ("quantity", _fits_decimal(F.col("_qty"), 12, 3)),
-               ("unit_cost", _fits_decimal(F.col("_cost_final"), 15, 6))]
-    out = F.lit(None).cast("string")
-    for name, ok in reversed(checks):
-        out = F.when(~ok, F.lit(name)).otherwise(out)
-    return F.when(F.col("_passed5"), out)
+    whole = ("location_id", "company_id", "sheet_id", "seq_no", "product_id", "variant_id")
+    checks = [*[(c, _fits_int32(F.col(c))) for c in whole],
+              ("quantity", _fits_decimal(F.col("_qty"), 12, 3)),
+              ("unit_cost", _fits_decimal(F.col("_cost_final"), 15, 6))]
+    return F.when(F.col("_passed5"), F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
 
 
 def unloadable_message(column: Column) -> Column:
@@ -160,70 +199,40 @@ def normalized_fields() -> list[Column]:
     return [norm(F.col(f"raw_{c}")).alias(c) for c in S.CONTENT_FIELDS]
 
 
-def finish(df: DataFrame, numbered: bool) -> DataFrame:
-    """Outcome columns of the strict rule set from an evaluated (and maybe numbered) frame."""
-    sheet = F.col("sheet_id") if numbered else None
-    seq = F.col("seq_no") if numbered else None
-    df = df.withColumn("_fail6", unloadable_column(sheet, seq))
+def _with_loading_outcome(df: DataFrame) -> DataFrame:
+    """Stage 6 and the final status of numbered lines."""
+    df = df.withColumn("_fail6", unloadable_column())
     success = F.col("_passed5") & F.col("_fail6").isNull()
-    step = (F.when(F.size("_e1") > 0, F.lit(S.STEP_KEYS))
-            .when(F.size("_e2") > 0, F.lit(S.STEP_RULES))
-            .when(F.size("_e3") > 0, F.col("_step3"))
-            .when(~F.col("_found"), F.lit(S.STEP_PRODUCT))
-            .when(~F.col("_passed5"), F.lit(S.STEP_LOT))
-            .otherwise(F.lit(S.STEP_OUTPUT)))
-    error = (F.when(F.size("_e1") > 0, joined(F.col("_e1")))
-             .when(F.size("_e2") > 0, joined(F.col("_e2")))
-             .when(F.size("_e3") > 0, joined(F.col("_e3")))
-             .when(~F.col("_found"), F.lit(S.MSG_NOT_FOUND))
-             .when(~F.col("_passed5"), F.lit(S.MSG_LOT_CONTROLLED))
-             .when(F.col("_fail6").isNotNull(), unloadable_message(F.col("_fail6"))))
-    kept = F.col("_passed5")
-    out = (df.withColumn("status", F.when(success, F.lit("Success")).otherwise(F.lit("Error")))
-           .withColumn("step_name", step)
-           .withColumn("error_description", error)
-           .withColumn("product_id", F.when(F.col("_reached4"), F.col("_product_id")))
-           .withColumn("variant_id", F.when(F.col("_reached4"), F.col("_variant_id")))
-           .withColumn("company_id", F.when(kept, F.col("company_id")))
-           .withColumn("location_id", F.when(kept, F.col("location_id")))
-           .withColumn("count_date", F.when(kept, F.col("_date")))
-           .withColumn("quantity", F.when(kept, F.col("_qty").try_cast(S.QTY)))
-           .withColumn("unit_cost", F.when(kept, F.col("_cost_final").try_cast(S.COST)))
-           .withColumn("cost_note", F.col("_cost_note")))
-    if not numbered:
-        out = out.withColumn("sheet_id", F.lit(None).cast("bigint")).withColumn("seq_no", F.lit(None).cast("bigint"))
-    return out
+    return df.withColumns({
+        "status": F.when(success, F.lit("Success")).otherwise(F.lit("Error")),
+        "error_description": F.coalesce("_error", unloadable_message(F.col("_fail6"))),
+        "quantity": F.col("_qty").try_cast(S.QTY), "unit_cost": F.col("_cost_final").try_cast(S.COST)})
 
 
 OUTCOME_COLUMNS = ("status", "step_name", "error_description", "product_id", "variant_id", "company_id",
                    "location_id", "count_date", "quantity", "unit_cost", "cost_note", "sheet_id", "seq_no")
 
 
-def import_strict(lines: DataFrame, masters: Masters, first_sheet_id: int = 1) -> DataFrame:
+def import_strict(lines: DataFrame, masters: Masters | StrictLookups, first_sheet_id: int = 1, text: bool = False,
+                  decimal_mark: str = ".") -> DataFrame:
     """Every count line with its strict outcome, sheet and line number.
 
     Lines passing stages 1-5 are numbered: one sheet per (company, location, day),
     ranked from ``first_sheet_id``, and ``seq_no`` 1..N ordered by (company, location,
     day, received_ts, file_name, line_no).  The evaluated rows are stored once (sorted)
-    under the checkpoint folder by the numbering step.
+    under the checkpoint folder by the numbering step.  ``text`` keeps the landed text as
+    ``raw_*`` for reports and audits; ``decimal_mark`` is the mark that quantities and costs use.
     """
-    evaluated = evaluate(lines, masters)
-    # the normalised fields are cheap to recompute from the landed text, so they are not
-    # carried through the numbering shuffle (it moves half the text that way)
-    evaluated = evaluated.drop(*[f"n_{c}" for c in S.CONTENT_FIELDS])
+    evaluated = _outcome_before_loading(evaluate(lines, masters, decimal_mark), text)
     numbered = number_sheets_and_lines(
         evaluated, eligible=F.col("_passed5"), first_sheet_id=first_sheet_id,
-        group_keys=("company_id", "location_id", "_date"),
-        line_order=("received_ts", "file_name", "line_no", "line_uid"),
-        label="strict-import")
-    return finish(numbered, numbered=True)
-
-
-def outcomes_without_numbering(lines: DataFrame, masters: Masters, first_sheet_id: int = 1) -> DataFrame:
-    """Strict status, step and error of every line, skipping the numbering sort when the
-    input is too small for any sheet id or line number to overflow the fact table
-    (so the outcome cannot depend on them).  Otherwise the numbered import is used."""
-    total = lines.count()
-    if first_sheet_id - 1 + total <= S.INT32_MAX and total <= S.INT32_MAX:
-        return finish(evaluate(lines, masters), numbered=False)
-    return import_strict(lines, masters, first_sheet_id)
+        line_order=("received_ts", "file_name", "line_no", "line_uid"), label="strict-import")
+    return _with_loading_outcome(numbered)
+
+
+def unnumbered_outcomes(lines: DataFrame, masters: Masters | StrictLookups) -> DataFrame:
+    """Strict outcomes without sheets and line numbers, for unbounded input, which can't be sorted.
+    Unlike a numbered import it can't refuse lines whose number is too large for the fact table."""
+    none = F.lit(None).cast("bigint")
+    return _with_loading_outcome(_outcome_before_loading(evaluate(lines, masters), text=False)
+                                 .withColumns({"sheet_id": none, "seq_no": none}))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
@@ -19,14 +19,10 @@ AUDIT_RUN_TS = datetime(2026, 1, 1, 0, 0, 0)
 
 # ---------------------------------------------------------------- strict
 
-def strict_run(spark: SparkSession, folder: str, first_sheet_id: int = 1) -> DataFrame:
+def strict_run(spark: SparkSession, folder: str, text: bool = False, decimal_mark: str = ".") -> DataFrame:
     """The numbered strict import of every landed line (evaluated rows stored once)."""
-    return strict.import_strict(read_count_lines(spark, folder), Masters.load(spark, folder), first_sheet_id)
-
-
-def strict_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict outcomes where only status, step, error, ids, cost and notes are needed."""
-    return strict.outcomes_without_numbering(read_count_lines(spark, folder), Masters.load(spark, folder))
+    return strict.import_strict(read_count_lines(spark, folder), Masters.load(spark, folder), text=text,
+                                decimal_mark=decimal_mark)
 
 
 def import_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +54,7 @@ def strict_audit(result: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
 
 
 def import_audit_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return strict_audit(strict_run(spark, folder), AUDIT_RUN_ID, AUDIT_RUN_TS)
+    return strict_audit(strict_run(spark, folder, text=True), AUDIT_RUN_ID, AUDIT_RUN_TS)
 
 
 def unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +66,7 @@ def unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_counts_by_step(spark: SparkSession, folder: str) -> DataFrame:
-    return (strict_status(spark, folder).groupBy("status", "step_name")
+    return (strict_run(spark, folder).groupBy("status", "step_name")
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
@@ -79,7 +75,7 @@ def status_summary_of(result: DataFrame) -> DataFrame:
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return status_summary_of(strict_status(spark, folder))
+    return status_summary_of(strict_run(spark, folder))
 
 
 def status_line_of(summary: DataFrame) -> DataFrame:
@@ -96,53 +92,52 @@ def import_status_line(spark: SparkSession, folder: str) -> DataFrame:
     return status_line_of(status_summary(spark, folder))
 
 
-def _normalized_fields():
-    return strict.normalized_fields()
-
-
 def rejected_report_of(result: DataFrame) -> DataFrame:
     return (result.where(F.col("status") == "Error")
-            .select(*S.LINE_ID, *_normalized_fields(), "error_description"))
+            .select(*S.LINE_ID, *strict.normalized_fields(), "error_description"))
+
+
+def _cost_changed() -> Column:
+    return (F.col("status") == "Success") & F.col("cost_note").isNotNull()
 
 
 def cost_change_report_of(result: DataFrame) -> DataFrame:
-    return (result.where((F.col("status") == "Success") & F.col("cost_note").isNotNull())
-            .select(*S.LINE_ID, *_normalized_fields(), F.col("unit_cost").cast(S.COST).alias("new_cost"),
-                    "cost_note"))
+    return result.where(_cost_changed()).select(*S.LINE_ID, *strict.normalized_fields(),
+                                                F.col("unit_cost").alias("new_cost"), "cost_note")
 
 
 def rejected_report_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_report_of(strict_status(spark, folder))
+    return rejected_report_of(strict_run(spark, folder, text=True))
 
 
 def cost_change_report_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return cost_change_report_of(strict_status(spark, folder))
+    return cost_change_report_of(strict_run(spark, folder, text=True))
 
 
 def export_import_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Both strict exception reports over one evaluation, tagged by report."""
-    result = strict_status(spark, folder)
-    rejected = rejected_report_of(result).select(
-        F.lit("rejected").alias("report"), "*", F.lit(None).cast(S.COST).alias("new_cost"),
-        F.lit(None).cast("string").alias("cost_note"))
-    changed = cost_change_report_of(result).select(
-        F.lit("cost_change").alias("report"), "*", F.lit(None).cast("string").alias("error_description"))
-    cols = ["report", *S.LINE_ID, *S.CONTENT_FIELDS, "new_cost", "cost_note", "error_description"]
-    return rejected.select(*cols).unionByName(changed.select(*cols))
+    """Both strict exception reports in one pass, tagged by report; a line is in one of them at most."""
+    rejected = F.col("status") == "Error"
+    return (strict_run(spark, folder, text=True).where(rejected | _cost_changed())
+            .select(F.when(rejected, F.lit("rejected")).otherwise(F.lit("cost_change")).alias("report"), *S.LINE_ID,
+                    *strict.normalized_fields(), F.when(~rejected, F.col("unit_cost")).alias("new_cost"),
+                    F.when(~rejected, F.col("cost_note")).alias("cost_note"), "error_description"))
 
 
-def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantined(result: DataFrame) -> DataFrame:
     """Raw, untouched text of every rejected line with the step and error that rejected it."""
-    result = strict_status(spark, folder)
     return (result.where(F.col("status") == "Error")
             .select(*S.LINE_ID, *[F.col(f"raw_{c}").alias(c) for c in S.CONTENT_FIELDS],
                     "step_name", "error_description"))
 
 
+def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantined(strict_run(spark, folder, text=True))
+
+
 # ---------------------------------------------------------------- lenient
 
-def lenient_run(spark: SparkSession, folder: str, sheet_id: int = 1) -> DataFrame:
-    return lenient.import_lenient(read_count_lines(spark, folder), Masters.load(spark, folder), sheet_id)
+def lenient_run(spark: SparkSession, folder: str, text: bool = False) -> DataFrame:
+    return lenient.import_lenient(read_count_lines(spark, folder), Masters.load(spark, folder), text=text)
 
 
 def lenient_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,24 +212,21 @@ COMPARED = ("product_id", "variant_id", "company_id", "location_id", "count_date
 
 def profile_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Lines where the two rule sets disagree on acceptance or, when both accept, on a
-    loaded value.  Both evaluations run over the same scan and meet on ``line_uid``."""
-    lines = read_count_lines(spark, folder)
+    loaded value.  The lenient rules run on the strict outcome rows, so no join pairs them up."""
     masters = Masters.load(spark, folder)
-    st = strict.outcomes_without_numbering(lines, masters).select(
-        "line_uid", *S.LINE_ID, F.col("status").alias("strict_status"),
-        F.col("error_description").alias("strict_error"), *[F.col(c).alias(f"s_{c}") for c in COMPARED])
-    le = lenient.evaluate(lines, masters).select(
-        "line_uid", *S.LINE_ID, F.col("status").alias("lenient_status"), F.col("error_description").alias("lenient_error"),
-        *[F.col(c).alias(f"l_{c}") for c in COMPARED])
-    both = st.join(le, ["line_uid", *S.LINE_ID])
+    kept = {"strict_status": "status", "strict_error": "error_description", **{f"s_{c}": c for c in COMPARED}}
+    judged = strict_run(spark, folder, text=True).select(
+        *S.LINE_ID, "line_uid", *[F.col(f"raw_{c}").alias(c) for c in S.CONTENT_FIELDS],
+        *[F.col(c).alias(name) for name, c in kept.items()])
+    both = lenient.evaluate(judged, masters, carry=list(kept))
     s_ok = F.col("strict_status") == "Success"
-    l_ok = F.coalesce(F.col("lenient_status"), F.lit("")) != "Error"
+    l_ok = F.coalesce(F.col("status"), F.lit("")) != "Error"
     differs = F.array_compact(F.array(*[
-        F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in COMPARED]))
+        F.when(~F.col(f"s_{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in COMPARED]))
     both = both.withColumn("differs", F.when(s_ok & l_ok, differs).otherwise(F.array().cast("array<string>")))
-    keep = (s_ok != l_ok) | (s_ok & l_ok & (F.size("differs") > 0))
-    return both.where(keep).select(*S.LINE_ID, "strict_status", "lenient_status", "strict_error",
-                                   "lenient_error", "differs")
+    return both.where((s_ok != l_ok) | (F.size("differs") > 0)).select(
+        *S.LINE_ID, "strict_status", F.col("status").alias("lenient_status"), "strict_error",
+        F.col("error_description").alias("lenient_error"), "differs")
 
 
 def _sql_file(name: str) -> str:

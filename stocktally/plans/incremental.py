@@ -20,7 +20,7 @@ from stocktally.operators import strict
 from stocktally.plans.imports import strict_facts
 from stocktally.session import scratch_path
 from stocktally.sources.tables import Masters, read_count_lines
-from stocktally.streaming.imports import _exists
+from stocktally.sources.versioned import path_exists
 
 LANDING = ["file_name", "received_ts"]
 
@@ -31,7 +31,7 @@ class LandingLedger:
         self.path = f"{self.state_dir}/ledger"
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(self.path) if _exists(spark, self.path) else None
+        return spark.read.parquet(self.path) if path_exists(spark, self.path) else None
 
     def committed(self, spark: SparkSession, table: str) -> DataFrame:
         """Rows of ``audit`` or ``stock_counts`` from committed runs only."""

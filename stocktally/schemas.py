@@ -20,8 +20,6 @@ FILE_HEADER = (
     "Quantidade", "Custo_Unitario",
 )
 
-RAW_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CONTENT_FIELDS])
-
 COUNT_LINES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()),
      T.StructField("line_no", T.LongType()),
@@ -32,16 +30,10 @@ MATCH_MODES = ("CPD", "CPE", "CBA", "CCO")
 
 QTY = T.DecimalType(12, 3)
 COST = T.DecimalType(15, 6)
-WIDE_QTY = T.DecimalType(38, 3)
-WIDE_COST = T.DecimalType(38, 6)
 POLICY_COST = T.DecimalType(31, 7)
 LENIENT_QTY = T.DecimalType(14, 3)
 LENIENT_COST = T.DecimalType(14, 2)
 
-# Columns of the stock-count fact table written by both imports.
-FACT_COLUMNS = ("location_id", "company_id", "sheet_id", "line_no", "product_id", "variant_id",
-                "lot_id", "count_date", "quantity", "unit_cost")
-
 # Stage messages of the strict import, in rule order within each stage.
 MSG_COMPANY = "Dado em Empresa invalido"
 MSG_LOCATION = "Dado em Local_Estoque invalido"

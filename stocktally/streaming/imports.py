@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from stocktally import schemas as S
 from stocktally.functions import utc_day
 from stocktally.operators import strict
+from stocktally.operators.joins import checked_broadcast
+from stocktally.operators.position import in_latest_landing
 from stocktally.plans.imports import strict_facts
 from stocktally.session import scratch_path
 from stocktally.sources.tables import Masters, with_line_uid
-from stocktally.sources.versioned import VersionedTable
+from stocktally.sources.versioned import VersionedTable, path_exists
 
 
 def count_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,13 +30,6 @@ def count_lines_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return with_line_uid(reader.parquet(source))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class StrictStreamImport:
     """foreachBatch handler: imports one micro-batch under the strict rules.
 
@@ -44,15 +39,17 @@ class StrictStreamImport:
     """
 
     def __init__(self, masters: Masters, out_dir: str):
-        self.masters = masters
+        self.lookups = strict.StrictLookups.of(masters).stored()  # made once, not in every batch
         self.out_dir = out_dir.rstrip("/")
+        self.audit_table = VersionedTable(f"{self.out_dir}/audit", key_column="batch_id")
+        self.facts_table = VersionedTable(f"{self.out_dir}/stock_counts", key_column="batch_id")
 
     @property
     def ledger_path(self) -> str:
         return f"{self.out_dir}/ledger"
 
     def committed(self, spark: SparkSession) -> DataFrame | None:
-        if not _exists(spark, self.ledger_path):
+        if not path_exists(spark, self.ledger_path):
             return None
         return spark.read.parquet(self.ledger_path)
 
@@ -66,36 +63,36 @@ class StrictStreamImport:
                 return
             row = ledger.agg(F.max("last_sheet_id")).collect()[0][0]
             first_sheet = (row or 0) + 1
-        result = strict.import_strict(batch, self.masters, first_sheet)
-        outcome = result.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *S.LINE_ID,
-                                *strict.OUTCOME_COLUMNS)
-        audit = VersionedTable(f"{self.out_dir}/audit")
-        audit.commit(outcome, key=str(batch_id))
-        stored = audit.current(spark, key=str(batch_id))
-        VersionedTable(f"{self.out_dir}/stock_counts").commit(strict_facts(stored), key=str(batch_id))
+        result = strict.import_strict(batch, self.lookups, first_sheet)
+        path = self.audit_table.commit(result.select(*S.LINE_ID, *strict.OUTCOME_COLUMNS), key=str(batch_id))
+        stored = spark.read.parquet(path)
+        self.facts_table.commit(strict_facts(stored), key=str(batch_id))
         summary = stored.agg(F.count(F.lit(1)).alias("lines"), F.max("sheet_id").alias("_max_sheet"))
         (summary.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "lines",
                         F.coalesce(F.col("_max_sheet"), F.lit(first_sheet - 1)).cast("bigint")
                         .alias("last_sheet_id"))
          .write.mode("append").parquet(self.ledger_path))
 
+    def _committed_rows(self, spark: SparkSession, table: VersionedTable) -> DataFrame:
+        done = self.committed(spark).select(F.col("batch_id").cast("string")).distinct()
+        return table.current(spark).join(checked_broadcast(done), "batch_id", "left_semi")
+
     def audit(self, spark: SparkSession) -> DataFrame:
         """Audit rows of committed batches only."""
-        ledger = self.committed(spark)
-        audit = VersionedTable(f"{self.out_dir}/audit").current(spark)
-        return audit.join(ledger.select("batch_id"), "batch_id", "left_semi")
+        return self._committed_rows(spark, self.audit_table)
 
     def facts(self, spark: SparkSession) -> DataFrame:
         """Fact rows appended by committed batches."""
-        ledger = self.committed(spark)
-        keys = [str(r[0]) for r in ledger.select("batch_id").collect()]
-        table = VersionedTable(f"{self.out_dir}/stock_counts")
-        parts = [table.current(spark, key=k) for k in keys]
-        out = None
-        for p in parts:
-            if p is not None:
-                out = p if out is None else out.unionByName(p)
-        return out
+        return self._committed_rows(spark, self.facts_table).drop("batch_id")
+
+    def current_counts(self, spark: SparkSession) -> DataFrame:
+        """What the latest landing of each file loaded: a landing replaces all that older landings of its
+        file loaded, whichever batch brought them.  Copies of one landed line give one row."""
+        lines = self.audit(spark)
+        kept = in_latest_landing(lines).where(F.col("_latest") & (F.col("status") == "Success"))
+        return (kept.dropDuplicates(list(S.LINE_ID))
+                .select(*S.LINE_ID, "product_id", "variant_id", "company_id", "location_id", "count_date", "quantity",
+                        "unit_cost", "cost_note"))
 
 
 def run_stream_import(spark: SparkSession, source: str, masters: Masters, out_dir: str, checkpoint: str,
@@ -123,10 +120,19 @@ def stream_import_count_files(spark: SparkSession, folder: str) -> DataFrame:
     return handler.audit(spark).select(*S.LINE_ID, *strict.OUTCOME_COLUMNS)
 
 
+def stream_current_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the landed count lines as a stream and return the counts that are current at its end."""
+    out_dir = scratch_path(spark, "stream-current")
+    query, handler = run_stream_import(spark, _landing_glob(folder), Masters.load(spark, folder), out_dir,
+                                       f"{out_dir}/_checkpoint")
+    query.awaitTermination()
+    return handler.current_counts(spark)
+
+
 def outcome_counts_stream(lines: DataFrame, masters: Masters) -> DataFrame:
     """Running strict outcome counts per landing day, status and step (a stateful
     streaming aggregate; its state is one counter per key)."""
-    outcome = strict.finish(strict.evaluate(lines, masters), numbered=False)
+    outcome = strict.unnumbered_outcomes(lines, masters)
     return (outcome.groupBy(utc_day("received_ts").alias("landing_day"), "status", "step_name")
             .agg(F.count(F.lit(1)).alias("lines")))
 
@@ -155,7 +161,3 @@ def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return VersionedTable(f"{out_dir}/counts").current(spark).select(
         "landing_day", "status", "step_name", F.col("lines").cast("bigint"))
-
-
-__all__ = ["count_lines_stream", "run_stream_import", "run_outcome_counts", "stream_import_count_files",
-           "stream_outcome_counts"]
