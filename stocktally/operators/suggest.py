@@ -3,7 +3,7 @@ counted quantities that look implausible against the loaded history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
@@ -64,35 +64,51 @@ def suggest_variants(unresolved: DataFrame, variants: DataFrame, products: DataF
             .drop(*[f"_short_{c}" for c in names]))
 
 
-def history_profile(facts: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quartiles of counted quantity per item and place over the loaded count facts."""
-    return (facts.where(F.col("quantity").isNotNull())
-            .groupBy("product_id", "variant_id", "company_id", "location_id")
-            .agg(F.count(F.lit(1)).alias("history_lines"),
-                 F.percentile_approx("quantity", [0.25, 0.5, 0.75], accuracy).alias("_q")))
+ITEM_AND_PLACE = ["product_id", "variant_id", "company_id", "location_id"]
+
+
+def earlier_counts(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """For each item, place and day of ``days``: number, mean and spread of the logarithms of the
+    quantities counted there on earlier days.
+
+    Counts are added up per day first, so the running sums go over one row per day, not per count."""
+    log = F.ln(F.col("quantity").cast("double"))
+    sums = ["_n", "_sum", "_squares"]
+    per_day = facts.where(F.col("quantity") > 0).groupBy(*ITEM_AND_PLACE, "count_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(log).alias("_sum"), F.sum(log * log).alias("_squares"),
+        F.lit(False).alias("_asked"))
+    asked = days.select(*ITEM_AND_PLACE, "count_date").distinct().select(
+        "*", F.lit(0).alias("_n"), *[F.lit(0.0).alias(c) for c in sums[1:]], F.lit(True).alias("_asked"))
+    timeline = per_day.unionByName(asked).groupBy(*ITEM_AND_PLACE, "count_date").agg(
+        *[F.sum(c).alias(c) for c in sums], F.bool_or("_asked").alias("_asked"))
+    before = Window.partitionBy(*ITEM_AND_PLACE).orderBy("count_date").rowsBetween(Window.unboundedPreceding, -1)
+    past = timeline.select(*ITEM_AND_PLACE, "count_date", "_asked", *[F.sum(c).over(before).alias(c) for c in sums])
+    mean = F.col("_sum") / F.col("_n")
+    spread = F.sqrt(F.greatest(F.col("_squares") / F.col("_n") - mean * mean, F.lit(0.0)))
+    return past.where(F.col("_asked") & (F.col("_n") > 0)).select(
+        *ITEM_AND_PLACE, "count_date", F.col("_n").alias("history_lines"), mean.alias("_mean"), spread.alias("_spread"))
 
 
 def unusual_counts(lines: DataFrame, facts: DataFrame, min_history: int = 5, fence: float = 3.0) -> DataFrame:
-    """Accepted count lines whose quantity lies outside the item's usual range at that
-    company and location: beyond ``fence`` interquartile ranges from the quartiles (the
-    range never narrower than a quarter of the median or one unit), judged only with at
-    least ``min_history`` loaded counts."""
-    prof = history_profile(facts).select(
-        F.col("product_id").alias("_p"), F.col("variant_id").alias("_v"), F.col("company_id").alias("_c"),
-        F.col("location_id").alias("_l"), "history_lines",
-        F.col("_q")[0].cast("decimal(18,3)").alias("q1"), F.col("_q")[1].cast("decimal(18,3)").alias("median"),
-        F.col("_q")[2].cast("decimal(18,3)").alias("q3"))
-    joined = guarded_left_join(
-        lines, prof, [F.col("product_id"), F.col("variant_id"), F.col("company_id"), F.col("location_id")],
-        ["_p", "_v", "_c", "_l"], salt=F.col("line_uid"))
-    width = F.greatest(F.col("q3") - F.col("q1"), F.abs(F.col("median")) * F.lit(0.25), F.lit(1))
-    low = F.col("q1") - F.lit(fence) * width
-    high = F.col("q3") + F.lit(fence) * width
-    reason = F.when(F.col("quantity") > high, F.lit("above usual range")).when(
-        F.col("quantity") < low, F.lit("below usual range"))
-    out = (joined.where(F.col("history_lines") >= min_history)
-           .withColumn("low_fence", low.cast("decimal(20,3)")).withColumn("high_fence", high.cast("decimal(20,3)"))
-           .withColumn("reason", reason).where(F.col("reason").isNotNull()))
-    return out.select(*S.LINE_ID, "product_id", "variant_id", "company_id", "location_id", "count_date",
-                      "quantity", F.col("history_lines").cast("bigint"), "median", "low_fence", "high_fence",
-                      "reason")
+    """Accepted count lines whose quantity is far from what was counted before their day for the same
+    item at the same company and location.
+
+    Quantities are compared as ratios: one is unusual if it is more than ``fence`` standard deviations
+    of the logarithm away from the usual (geometric mean) quantity.  A deviation is taken as at least
+    a quarter, and an item needs ``min_history`` earlier counts."""
+    past = earlier_counts(facts, lines)
+    keys = [*ITEM_AND_PLACE, "count_date"]
+    past = past.withColumnsRenamed({c: f"_k_{c}" for c in keys})
+    joined = guarded_left_join(lines, past, [F.col(c) for c in keys], [f"_k_{c}" for c in keys], salt=F.col("line_uid"))
+    width = F.lit(fence) * F.greatest(F.col("_spread"), F.lit(0.25))
+    away = F.ln(F.col("quantity").cast("double")) - F.col("_mean")
+    reason = F.when(away > width, "above usual range").when(away < -width, "below usual range")
+
+    def quantity(log: F.Column) -> F.Column:
+        return F.exp(log).try_cast("decimal(20,3)")
+
+    return (joined.where(F.col("history_lines") >= min_history).withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select(*S.LINE_ID, *ITEM_AND_PLACE, "count_date", "quantity", F.col("history_lines").cast("bigint"),
+                    quantity(F.col("_mean")).alias("usual"), quantity(F.col("_mean") - width).alias("low_fence"),
+                    quantity(F.col("_mean") + width).alias("high_fence"), "reason"))

@@ -7,6 +7,7 @@ import pytest
 
 from small_tables import line, write_tables
 from stocktally import schemas as S
+from stocktally.operators.suggest import unusual_counts
 from stocktally.plans import audits, cleansing, costs, imports, quality, resolution, sheets
 
 LINES = [
@@ -110,5 +111,11 @@ def test_audits_and_their_reports(spark, tables, tmp_path):
         assert ids == sorted(ids)
 
 
-def test_unusual_quantity(spark, tables):
+def test_only_earlier_counts_make_a_quantity_unusual(spark, tables):
     assert by_line(quality.flag_unusual_counts(spark, tables), "reason") == {15: "above usual range"}
+    schema = ("file_name string, line_no int, received_ts timestamp, line_uid bigint, product_id int, variant_id int, company_id int, "
+              "location_id int, count_date date, quantity decimal(12,3)")
+    new = spark.createDataFrame([("a", 1, None, 1, 10, 10, 1, 1, DAY, D("900")),
+                                 ("a", 2, None, 2, 10, 10, 1, 1, DAY + dt.timedelta(1), D("900"))], schema)
+    loaded = spark.read.parquet(f"{tables}/stock_counts.parquet")
+    assert by_line(unusual_counts(new, loaded), "history_lines") == {2: 5}  # that day's and later counts don't judge line 1
