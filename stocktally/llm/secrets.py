@@ -56,6 +56,16 @@ def novelty(candidate: str, around: str) -> float:
     return (len(packer.compress(f"{IDENTIFIER_WORDS} {candidate}".encode())) - known) / len(candidate)
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a span, with other copies of the span blanked out.
+
+    A secret that stands twice would otherwise seem known from its own copy."""
+    span, far = text[start:end], NEIGHBOURHOOD + end - start  # far enough to hold copies that cross the border whole
+    before = text[max(0, start - far):start].replace(span, "\n" * len(span))
+    after = text[end:end + far].replace(span, "\n" * len(span))
+    return before[-NEIGHBOURHOOD:] + after[:NEIGHBOURHOOD]
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, sorted; offsets are characters, ends exclusive."""
     if not text:
@@ -68,8 +78,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         if any(a < end and start < b for a, _, b in spans):
             continue
         mixed = any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1])
-        around = text[max(0, start - NEIGHBOURHOOD):start] + text[end:end + NEIGHBOURHOOD]
-        if mixed and novelty(m[1], around) >= LEAST_NOVELTY:
+        if mixed and novelty(m[1], surroundings(text, start, end)) >= LEAST_NOVELTY:
             spans.append((start, 3, end))
     return sorted(spans)
 
