@@ -1,12 +1,14 @@
 """Secrets in text: known patterns, and strings that compression finds new where a secret is expected.
 
-Beside the fixed patterns, a string that follows a word such as "key" or "password" is a candidate.
-A zstandard compressor is primed with common identifiers and the text around the candidate; words and
-names compress well against these, random keys don't, so the bytes that a candidate adds tell them apart.
+Beside the fixed patterns, a string that follows a word such as "key" or "password" is a candidate, and
+so are the lines of a key block under its header.  A zstandard compressor is primed with common
+identifiers and the text around the candidate; words and names compress well against these, random keys
+don't, so the bytes that a candidate adds, compared with those of a random string, tell them apart.
 """
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow as pa
@@ -24,11 +26,22 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+_ANNOUNCES = r"(?:key|secret|token|passw|pwd|credential|private|bearer|signature|auth)"
 # A word that announces a secret, up to 40 characters of names and marks, then the candidate.
-_CONTEXT = re.compile(r"(?:key|secret|token|passw|pwd|credential|private|bearer|signature|auth)"
-                      r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.ASCII | re.IGNORECASE)
+_CONTEXT = re.compile(_ANNOUNCES + r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.ASCII | re.IGNORECASE)
+# A line break, real or written as \n, with the indentation, quotes and marks around it.
+_BREAK = r"""(?:[\x20\t"',;>|#*]*+(?:\\[rn]|[\r\n])(?:[\x20\t"',;>|#*\r\n]|\\[rn])*+)"""
+# Such a word near the end of its line, header lines as in "Proc-Type: 4,ENCRYPTED", then lines of one string each.
+_BLOCK = re.compile(rf"""(?<!public\x20){_ANNOUNCES}[^\n]{{0,40}}?{_BREAK}(?:[A-Z][A-Za-z-]*:\x20[^\n\\]*+{_BREAK}){{0,8}}+"""
+                    rf"""([A-Za-z0-9+/_=-]++(?:{_BREAK}[A-Za-z0-9+/_=-]++(?={_BREAK}|[\x20\t"',;]*+\Z))*+)"""
+                    rf"""(?={_BREAK}|[\x20\t"',;]*+\Z)""", re.ASCII | re.IGNORECASE)
+_BETWEEN = re.compile(_BREAK)
 NEIGHBOURHOOD = 2000  # characters of text on each side that prime the compressor
-LEAST_NOVELTY = 1.0  # added bytes per character from which a candidate counts as new
+# From these shares of what a random string would add, a candidate counts as new.  Long words add
+# nearly as much as random letters, so strings without digits need more.
+LEAST_NOVELTY = 0.8
+LEAST_NOVELTY_OF_LETTERS = 0.9
+_ALPHABETS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+/", "-_", "=")
 
 # Words that identifiers in code and configuration are made of.
 IDENTIFIER_WORDS = (
@@ -48,12 +61,33 @@ IDENTIFIER_WORDS = (
     "transaction true type undefined update upload user username validate value variable version virtual window")
 
 
+def random_like(candidate: str, count: int) -> list[str]:
+    """``count`` random strings of the candidate's length and alphabet, always the same ones."""
+    alphabet = "".join(part for part in _ALPHABETS if not set(part).isdisjoint(candidate))
+    chance = random.Random(len(candidate))
+    return ["".join(chance.choices(alphabet, k=len(candidate))) for _ in range(count)]
+
+
 def novelty(candidate: str, around: str) -> float:
-    """Bytes per character that the candidate adds to its surroundings and the identifier words."""
+    """Bytes that the candidate adds to its surroundings and the identifier words, as a share of what
+    random strings of the same length and alphabet add."""
     primer = zstandard.ZstdCompressionDict(around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=12, dict_data=primer if around else None, write_content_size=False)
     known = len(packer.compress(IDENTIFIER_WORDS.encode()))
-    return (len(packer.compress(f"{IDENTIFIER_WORDS} {candidate}".encode())) - known) / len(candidate)
+
+    def added(string: str) -> int:
+        return len(packer.compress(f"{IDENTIFIER_WORDS} {string}".encode())) - known
+
+    others = random_like(candidate, 4 if len(candidate) < 200 else 1)  # short ones differ more by chance
+    return added(candidate) * len(others) / max(1, sum(map(added, others)))
+
+
+def is_new(candidate: str, around: str) -> bool:
+    """Whether a string with letters is about as new to its surroundings as a random one."""
+    if not any(c.isalpha() for c in candidate):
+        return False
+    least = LEAST_NOVELTY if any(c.isdigit() for c in candidate) else LEAST_NOVELTY_OF_LETTERS
+    return novelty(candidate, around) >= least
 
 
 def surroundings(text: str, start: int, end: int) -> str:
@@ -73,12 +107,17 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    for m in _BLOCK.finditer(text):
+        start, end = m.span(1)
+        string = _BETWEEN.sub("", m[1])
+        if len(string) >= 16 and not any(a <= start and end <= b for a, _, b in spans):
+            if is_new(string, surroundings(text, start, end)):
+                spans.append((start, 3, end))
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
         if any(a < end and start < b for a, _, b in spans):
             continue
-        mixed = any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1])
-        if mixed and novelty(m[1], surroundings(text, start, end)) >= LEAST_NOVELTY:
+        if is_new(m[1], surroundings(text, start, end)):
             spans.append((start, 3, end))
     return sorted(spans)
 
