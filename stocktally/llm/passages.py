@@ -2,7 +2,8 @@
 
 A gear rolling hash over the last 32 bytes decides where a text is cut, so the same passage is cut
 at the same places wherever it stands, and an insertion moves no cut behind it.  Chunks are
-compared by digest; a run of neighbouring chunks that other documents have too is a repeated passage.
+compared in windows of neighbours that are long enough to count, since single chunks can be a few
+bytes that unrelated texts share.  Overlapping windows that another document has too are a repeated passage.
 """
 
 from __future__ import annotations
@@ -50,8 +51,23 @@ def cut_points(data: bytes) -> np.ndarray:
     return ends if len(values) else ends[:0]
 
 
-def chunk_table(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, start_byte int, size int, digest): one row per chunk of every text; empty texts have none."""
+def windows(stops: np.ndarray, least_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest windows of whole chunks with ``least_bytes`` or more.
+
+    There is one from each chunk on and one up to each chunk, so that the windows inside a long enough
+    stretch of chunks cover all of it."""
+    begins, place = np.append(0, stops[:-1])[:len(stops)], np.arange(len(stops))
+    last = np.searchsorted(stops, begins + least_bytes)
+    first = np.searchsorted(begins, stops - least_bytes, "right") - 1
+    onward, back = last < len(stops), first >= 0
+    pairs = np.unique(np.concatenate([place[onward] * len(stops) + last[onward], first[back] * len(stops) + place[back]]))
+    return begins[pairs // max(1, len(stops))], stops[pairs % max(1, len(stops))]
+
+
+def chunk_table(docs: DataFrame, key: str = "doc_id", text: str = "text", least_bytes: int = 1) -> DataFrame:
+    """(key, start_byte int, size int, digest): one row per chunk of every text; empty texts have none.
+
+    With a larger ``least_bytes``, one row per window of neighbouring chunks that reaches it."""
     names = ["_key", "start_byte", "size", "digest"]
 
     def run(batches):
@@ -61,8 +77,7 @@ def chunk_table(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 keys, starts, sizes, digests = [], [], [], []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     data = text.encode()
-                    stops = cut_points(data)
-                    begins = np.append(0, stops[:-1])[:len(stops)]
+                    begins, stops = windows(cut_points(data), least_bytes)
                     keys.append(np.full(len(stops), doc))
                     starts.append(begins)
                     sizes.append(stops - begins)
@@ -83,23 +98,23 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100, key: str = "doc_i
                       text: str = "text") -> DataFrame:
     """(key, start_byte, end_byte, first_id): passages that other documents have too.
 
-    A passage is a run of neighbouring chunks that each occur in two or more documents, of
-    ``least_bytes`` or more together (UTF-8 offsets, cut to whole chunks, so its ends may lie up to a
-    few dozen bytes inside the true repeat).  ``first_id`` is the smallest key of a document that
-    shares a chunk of it; the copy there is the one to keep.  Null and empty texts have no passages,
-    and rows that repeat a key count as one document."""
-    chunks = stored(chunk_table(docs, key, text), "chunks").withColumnRenamed(key, "_key")
-    # Stored, so that the join deals out both sides anew and can split a very common chunk.
+    A passage is a stretch of whole chunks, ``least_bytes`` or more (UTF-8 offsets; its ends may lie up to
+    a few dozen bytes inside the true repeat).  ``first_id`` is the smallest key of a document that has
+    it; the copy there is the one to keep.  Where parts of a repeat stand first in different documents,
+    each part is a passage, and these can overlap.  Null and empty texts have no passages, and rows that
+    repeat a key count as one document."""
+    chunks = stored(chunk_table(docs, key, text, max(1, least_bytes)), "chunks").withColumnRenamed(key, "_key")
+    # Stored, so that the join deals out both sides anew and can split a very common window.
     shared = stored(chunks.groupBy("digest").agg(F.min("_key").alias("first_id"), F.max("_key").alias("last_id"))
                     .where("first_id < last_id").select("digest", "first_id"), "shared-chunks")
     found = chunks.join(shared, "digest").select(
-        "_key", "start_byte", (F.col("start_byte") + F.col("size")).alias("end_byte"), "first_id").distinct()
-    by_place = Window.partitionBy("_key").orderBy("start_byte")
-    run = F.sum(F.when(F.lag("end_byte").over(by_place) == F.col("start_byte"), 0).otherwise(1)).over(by_place)
-    return (found.withColumn("_run", run).groupBy("_key", "_run")
-            .agg(F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte"),
-                 F.min("first_id").alias("first_id"))
-            .where(F.col("end_byte") - F.col("start_byte") >= least_bytes)
+        "_key", "start_byte", (F.col("start_byte") + F.col("size")).alias("end_byte"), "first_id")
+    by_place = Window.partitionBy("_key", "first_id").orderBy("start_byte", "end_byte")
+    reached = F.max("end_byte").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("_new", F.when(F.col("start_byte") <= reached, 0).otherwise(1))
+    run = F.sum("_new").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    return (found.withColumn("_run", run).groupBy("_key", "first_id", "_run")
+            .agg(F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte"))
             .select(F.col("_key").alias(key), "start_byte", "end_byte", "first_id"))
 
 
