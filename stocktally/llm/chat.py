@@ -1,7 +1,8 @@
 """Chat conversations as training windows within a token budget.
 
 A turn is written as ``<s>role``, a line break, its text and ``</s>``.  Control strings inside texts
-get a backslash after their first character, which reading takes off again.  Prefix sums of turn sizes
+get a backslash after their first character, which reading takes off again.  A turn's size is its UTF-8
+length, which byte-level BPE never exceeds, or a given token count.  Prefix sums of turn sizes
 choose which turns a window brings; before them it repeats the system turn and a little history.
 Only assistant turns count for the loss, each in the one window that brings it.
 """
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 BUDGET_TOKENS = 1024
 HISTORY_TOKENS = 128
-CHARS_PER_TOKEN = 4
 # Strings that templates of chat models use as marks; none may come from a text.
 _REST = r"/?s>|/?INST\]|\|im_start\|>|\|im_end\|>"
 
@@ -36,35 +36,45 @@ def _role(line: Column) -> Column:
     return F.array_join(parts, "\\")
 
 
-def chat_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS,
+                 tokens: str | None = None) -> DataFrame:
     """(conv_id, window, text, new_from, loss): windows of whole turns, in order by ``window``.
 
     ``turns`` has conv_id, turn, role and text.  ``new_from`` is where the turns that no earlier window
-    brought begin; ``loss`` lists [start, end) of the assistant texts among them, in characters.  The
-    new turns of a window fit the budget, less history, unless one turn alone is larger.  Null roles
-    and texts count as empty, turns of equal number stand in order of role and text, and repeated rows
+    brought begin; ``loss`` lists [start, end) of the assistant texts among them, in characters.  A whole
+    window fits the budget, unless one turn and the system turn alone are larger; history that doesn't
+    fit is left out.  ``tokens`` names a column with the token count of each text, which lets windows
+    hold more than the UTF-8 length does.  Null roles and texts count as empty, turns of equal number stand in order of role and text, and repeated rows
     stay repeated turns."""
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                        F.coalesce("text", F.lit("")).alias("body"))
+                        F.coalesce("text", F.lit("")).alias("body"),
+                        (F.lit(None) if tokens is None else F.col(tokens)).cast("bigint").alias("tokens"))
     head = F.concat(F.lit("<s>"), escape_marks(_line(F.col("role"))), F.lit("\n"))
-    rows = (rows.withColumn("head", head).withColumn("body", escape_marks(F.col("body")))
-            .withColumn("size", F.ceil((F.length("head") + F.length("body") + 4) / CHARS_PER_TOKEN)))
+    escaped = escape_marks(F.col("body"))  # the count of a text that this changes doesn't hold any more
+    inner = F.coalesce(F.when(escaped == F.col("body"), F.col("tokens")), F.octet_length(escaped))
+    rows = (rows.withColumn("head", head).withColumn("size", F.octet_length("head") + inner + 4)
+            .withColumn("body", escaped))
     place = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     so_far = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_system = F.first(F.when(F.col("role") == "system", F.struct("head", "body")), ignorenulls=True)
+    first_system = F.first(F.when(F.col("role") == "system", F.struct("head", "body", "size")), ignorenulls=True)
     rows = (rows.withColumn("stop", F.sum("size").over(so_far)).withColumn("start", F.col("stop") - F.col("size"))
             .withColumn("system", first_system.over(so_far)).withColumn("at", F.row_number().over(place)))
     # Turns that end in the same half budget go together.  The first of them may begin in the half before,
     # so together they fit the budget; a turn of more than half a budget gets a window of its own.
-    half = max(1, (budget - history) // 2)
-    rows = (rows.withColumn("half", F.floor((F.col("stop") - 1) / half))
-            .withColumn("rest", F.when(F.col("size") > half, 0).otherwise(1)))
+    # The system turn takes its room off every window.
+    whole = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    room = budget - history - F.coalesce(first_system.over(whole)["size"], F.lit(0))
+    rows = (rows.withColumn("room", F.greatest(F.lit(1), F.floor(room / 2)))
+            .withColumn("half", F.floor((F.col("stop") - 1) / F.col("room")))
+            .withColumn("rest", F.when(F.col("size") > F.col("room"), 0).otherwise(1)))
     before = Window.partitionBy("conv_id").orderBy("start").rangeBetween(-history, -1)
     turn = F.struct("at", "role", "head", "body")
     rows = rows.withColumn("earlier", F.collect_list(turn).over(before))
     windows = rows.groupBy("conv_id", "half", "rest").agg(
         F.sort_array(F.collect_list(turn)).alias("new"), F.min_by("earlier", "at").alias("earlier"),
-        F.min_by("system", "at").alias("system"), F.min("at").alias("window"))
+        F.min_by("system", "at").alias("system"), F.min("at").alias("window"), F.sum("size").alias("size"))
+    fits = F.col("size") + F.coalesce("system.size", F.lit(0)) + history <= budget
+    windows = windows.withColumn("earlier", F.when(fits, F.col("earlier")).otherwise(F.slice("earlier", 1, 0)))
 
     def written(turns: Column) -> Column:
         return F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["body"], F.lit("</s>"))), "")

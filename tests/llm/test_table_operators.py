@@ -106,3 +106,17 @@ def test_chat_windows_fit_the_budget_and_keep_the_system_turn(spark):
         assert len(w.text) - w.new_from <= 4 * 150
         assert w.text.count("<s>system\nBe brief.</s>") == 1
         assert all(w.new_from <= span.start <= span.end for span in w.loss)
+
+
+def test_whole_chat_windows_fit_the_budget_in_bytes_or_given_tokens(spark):
+    # Made-up chat turns in a script of three bytes a character.
+    system = "简短回答" * 10
+    rows = [(1, 0, "system", system, 40)] + [
+        (1, i, ("assistant", "user")[i % 2], "的" * (i * 37 % 100), i * 37 % 100) for i in range(1, 80)]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, n int")
+    by_bytes = chat.chat_windows(turns, 500, 50).collect()
+    assert all(len(w.text.encode()) <= 500 and w.text.count(system) == 1 for w in by_bytes)
+    by_tokens = chat.chat_windows(turns, 500, 50, tokens="n").collect()
+    assert all(len(w.text) <= 500 and w.text.count(system) == 1 for w in by_tokens)
+    assert len(by_tokens) < len(by_bytes)
+    assert sum(len(w.loss) for w in by_bytes) == sum(len(w.loss) for w in by_tokens) == 39
