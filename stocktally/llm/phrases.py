@@ -2,8 +2,9 @@
 
 A sample of the documents proposes phrases that look frequent.  One pass over all documents then counts
 the proposals exactly, and with them their negative border: phrases that were not proposed although all
-their parts were.  If a phrase of the border turns out to be frequent, longer phrases may have been
-missed, so further passes count the border of what is now known, until nothing new is frequent.
+their parts were.  If a phrase of the border turns out to be frequent, longer phrases around it may have
+been missed, so a further pass counts the phrases that share a word with it.  A frequent phrase that was
+not counted before holds a frequent phrase of the border, so nothing is missing after that.
 
 Tasks test whether a phrase is known in a bit map of fixed size.  A false hit there only means that one
 phrase more is counted, so the result doesn't depend on it.
@@ -27,7 +28,7 @@ from stocktally.sources.tables import read_table
 SAMPLE_CHARS = 100_000_000
 KNOWN_BITS = 1 << 27
 # Words that a task counts, characters that it splits and phrases that it returns at a time.
-BATCH_WORDS, SLICE_CHARS, ROWS_OUT = 4_000_000, 1_000_000, 100_000
+BATCH_WORDS, SLICE_CHARS, ROWS_OUT = 1_500_000, 1_000_000, 100_000
 UNKNOWN_LANGUAGE = "und"
 
 # A byte that UTF-8 never uses marks where a piece ends.
@@ -76,44 +77,51 @@ def _known(phrases: list[bytes], language: bytes, bits: np.ndarray) -> np.ndarra
 
 
 def count_phrases(ids: np.ndarray, words: list[bytes], longest: int, language: bytes, known: np.ndarray | None = None,
-                  counted: np.ndarray | None = None, ahead: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
+                  marks: np.ndarray | None = None, ahead: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """(phrases, counts) of the phrases of up to ``longest`` words whose parts are all ``known``.
 
     Number 0 in ``ids`` ends a piece, which no phrase crosses; phrases that start in the last ``ahead`` places
-    don't count.  Phrases whose parts the bit map ``counted`` has as well are left out.  Without bit maps, a
-    part is known if it stands here twice."""
+    don't count.  With the bit map ``marks``, only phrases that hold one of its words are returned, and parts that
+    do are taken as known.  Without bit maps, a part is known if it stands here twice."""
     stop = len(ids) - ahead
+    marked = np.ones(len(words), bool) if marks is None else _known(words, language, marks)
+    if marks is not None:
+        near, places = np.zeros(len(ids), bool), np.flatnonzero(marked[ids])
+        for step in range(1 - longest, longest):
+            near[np.clip(places + step, 0, len(ids) - 1)] = True
+        ids = np.where(near, ids, 0)
     names, totals, classes, size = words, np.bincount(ids[:stop], minlength=len(words)), ids, 1
     totals[0] = 0
-    starts, fresh = np.flatnonzero(ids), np.full(len(names), counted is None)
+    starts, word_marked = np.flatnonzero(ids), marked
     while True:
-        shown = np.flatnonzero(fresh & (totals > 0))
+        shown = np.flatnonzero(marked & (totals > 0))
         yield [names[i] for i in shown], totals[shown]
         if size == longest or not len(starts):
             return
         fit = totals > 1 if known is None else _known(names, language, known)
-        if counted is not None:  # phrases that are known since the last pass only lead to new ones
-            fresh |= ~_known(names, language, counted)
+        if marks is not None and size > 1:
+            fit |= marked
         # a longer phrase has a known one at its start and another one a word later
         place = np.full(len(ids) + 1, -1)
         place[starts] = np.where(fit[classes[starts]], classes[starts], -1)
         starts = starts[(place[starts] >= 0) & (place[starts + 1] >= 0)]
-        either = fresh[place[starts]] | fresh[place[starts + 1]]
-        _, first, inverse = np.unique(place[starts] * len(words) + ids[starts + size], return_index=True, return_inverse=True)
+        last = ids[starts + size]
+        _, first, inverse = np.unique(place[starts] * len(words) + last, return_index=True, return_inverse=True)
+        marked = (marked[place[starts]] | word_marked[last])[first]
         size += 1
         names = [b" ".join([words[i] for i in ids[at:at + size].tolist()]) for at in starts[first].tolist()]
-        totals, fresh = np.bincount(inverse[starts < stop], minlength=len(names)), either[first]
+        totals = np.bincount(inverse[starts < stop], minlength=len(names))
         classes = np.zeros(len(ids), np.int64)
         classes[starts] = inverse
 
 
-def _phrase_counts(docs: DataFrame, longest: int, known=None, counted=None) -> DataFrame:
-    """(phrase, lang, n) over (lang, text): see ``count_phrases``; the phrase '' counts all words.
+def _phrase_counts(docs: DataFrame, longest: int, maps: dict[str, np.ndarray]) -> DataFrame:
+    """(phrase, lang, n) over (lang, text): see ``count_phrases``, which the bit maps are for; the phrase '' counts
+    all words.  The maps are broadcast and have a fixed size."""
+    shared, again = docs.sparkSession.sparkContext.broadcast(maps), "marks" in maps
 
-    ``known`` and ``counted`` are broadcast bit maps of fixed size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams: dict[str, _Stream] = {}
-        known_bits, counted_bits = (shared and shared.value for shared in (known, counted))
 
         def emptied(open_language: str | None = None) -> Iterator[pa.RecordBatch]:
             """The counts of all streams; of a text that goes on, the last words stay for the next phrases."""
@@ -123,9 +131,9 @@ def _phrase_counts(docs: DataFrame, longest: int, known=None, counted=None) -> D
                 ahead = min(longest - 1, len(ids)) if language == open_language else 0
                 if ahead:
                     streams[language] = _Stream([words[i] for i in ids[-ahead:].tolist()])
-                if counted is None:
+                if not again:
                     yield rows(language, [b""], np.array([np.count_nonzero(ids[:len(ids) - ahead])]))
-                for phrases, counts in count_phrases(ids, words, longest, language.encode(), known_bits, counted_bits, ahead):
+                for phrases, counts in count_phrases(ids, words, longest, language.encode(), ahead=ahead, **shared.value):
                     for start in range(0, len(phrases), ROWS_OUT):
                         yield rows(language, phrases[start:start + ROWS_OUT], counts[start:start + ROWS_OUT])
 
@@ -177,17 +185,28 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, key: s
     parts = 8 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // sample_chars
     sample = texts.where(F.pmod("_at", F.lit(parts)) == 0)
     lowered = max(2, least // (2 * parts))
-    bits = _bit_map(_phrase_counts(sample, longest).where(F.col("n") >= lowered))
-    counted, found = None, None
-    while True:
-        shared = spark.sparkContext.broadcast(bits)
-        passed = stored(_phrase_counts(texts, longest, shared, counted)
-                        .where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
-        found = passed if found is None else found.unionByName(passed)
-        more = bits | _bit_map(passed)
-        if np.array_equal(more, bits):
-            return found
-        counted, bits = shared, more
+    maps = {"known": _bit_map(_phrase_counts(sample, longest, {}).where(F.col("n") >= lowered))}
+    often = (F.col("n") >= least) | (F.col("phrase") == "")
+    found = stored(_phrase_counts(texts, longest, maps).where(often), "phrases")
+    known = maps["known"]
+    more = known | _bit_map(found)
+    if np.array_equal(more, known):
+        return found
+    around = _phrase_counts(texts, longest, {"known": more, "marks": _bit_map(_marks(found, known))}).where(often)
+    return stored(found.unionByName(around).dropDuplicates(["phrase", "lang"]), "phrases")  # counts of both passes agree
+
+
+def _marks(phrases: DataFrame, known: np.ndarray) -> DataFrame:
+    """(phrase, lang): the longest word of each phrase that isn't known yet."""
+    shared = phrases.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(max(phrase.split(" "), key=len), lang) for phrase, lang in zip(*(c.to_pylist() for c in batch.columns))
+                    if not _known([phrase.encode()], lang.encode(), shared.value)[0]]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["phrase", "lang"])
+
+    return phrases.select("phrase", "lang").mapInArrow(run, "phrase string, lang string").distinct()
 
 
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, key: str = "doc_id",
