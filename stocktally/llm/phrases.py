@@ -3,8 +3,8 @@
 A sample of the documents proposes phrases that look frequent.  One pass over all documents then counts
 the proposals exactly, and with them their negative border: phrases that were not proposed although all
 their parts were.  If a phrase of the border turns out to be frequent, longer phrases around it may have
-been missed, so a further pass counts the phrases that share a word with it.  A frequent phrase that was
-not counted before holds a frequent phrase of the border, so nothing is missing after that.
+been missed, so a further pass counts the phrases that hold it.  A frequent phrase that was not counted
+before holds a frequent phrase of the border, so nothing is missing after that.
 
 Tasks test whether a phrase is known in a bit map of fixed size.  A false hit there only means that one
 phrase more is counted, so the result doesn't depend on it.
@@ -69,48 +69,58 @@ class _Stream:
         self.size += len(words)
 
 
-def _known(phrases: list[bytes], language: bytes, bits: np.ndarray) -> np.ndarray:
-    """Whether the bit map has each phrase of a language."""
-    digest, ending = xxhash.xxh64_intdigest, b"\n" + language
-    at = np.fromiter((digest(p + ending, 42) & KNOWN_BITS - 1 for p in phrases), np.int64, len(phrases))
-    return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
+def _joined(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of phrases that have one word more: those of the phrases, turned by 7 bits, and those of the words."""
+    return (phrase << np.uint64(7) | phrase >> np.uint64(57)) ^ word
+
+
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & np.uint64(KNOWN_BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def count_phrases(ids: np.ndarray, words: list[bytes], longest: int, language: bytes, known: np.ndarray | None = None,
-                  marks: np.ndarray | None = None, ahead: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
+                  new: np.ndarray | None = None, ahead: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """(phrases, counts) of the phrases of up to ``longest`` words whose parts are all ``known``.
 
     Number 0 in ``ids`` ends a piece, which no phrase crosses; phrases that start in the last ``ahead`` places
-    don't count.  With the bit map ``marks``, only phrases that hold one of its words are returned, and parts that
+    don't count.  With the bit map ``new``, only phrases that hold one of its phrases are returned, and parts that
     do are taken as known.  Without bit maps, a part is known if it stands here twice."""
     stop = len(ids) - ahead
-    marked = np.ones(len(words), bool) if marks is None else _known(words, language, marks)
-    if marks is not None:
-        near, places = np.zeros(len(ids), bool), np.flatnonzero(marked[ids])
-        for step in range(1 - longest, longest):
-            near[np.clip(places + step, 0, len(ids) - 1)] = True
+    word_hashes = np.fromiter((xxhash.xxh64_intdigest(w + b"\n" + language, 42) for w in words), np.uint64, len(words))
+    if new is not None:  # the rest of the text can be left out
+        near, hashes = np.zeros(len(ids), bool), word_hashes[ids]
+        for size in range(1, longest + 1):
+            places = np.flatnonzero(_has(new, hashes))
+            for step in range(size - longest, longest):
+                near[np.clip(places + step, 0, len(ids) - 1)] = True
+            hashes = _joined(hashes[:-1], word_hashes[ids[size:]])
         ids = np.where(near, ids, 0)
-    names, totals, classes, size = words, np.bincount(ids[:stop], minlength=len(words)), ids, 1
+    starts = np.flatnonzero(ids)
+    classes, size, totals, hashes = ids, 1, np.bincount(ids[:stop], minlength=len(words)), word_hashes
     totals[0] = 0
-    starts, word_marked = np.flatnonzero(ids), marked
+    first = np.zeros(len(words), np.int64)
+    first[ids[starts]] = starts  # a place where each phrase stands
+    shown = np.full(len(words), new is None)
     while True:
-        shown = np.flatnonzero(marked & (totals > 0))
-        yield [names[i] for i in shown], totals[shown]
+        if new is not None:
+            shown = shown | _has(new, hashes)
+        chosen = np.flatnonzero(shown & (totals > 0))
+        yield [b" ".join([words[i] for i in ids[at:at + size].tolist()]) for at in first[chosen].tolist()], totals[chosen]
         if size == longest or not len(starts):
             return
-        fit = totals > 1 if known is None else _known(names, language, known)
-        if marks is not None and size > 1:
-            fit |= marked
+        fit = totals > 1 if known is None else _has(known, hashes)
+        if new is not None:
+            fit |= shown
         # a longer phrase has a known one at its start and another one a word later
         place = np.full(len(ids) + 1, -1)
         place[starts] = np.where(fit[classes[starts]], classes[starts], -1)
         starts = starts[(place[starts] >= 0) & (place[starts + 1] >= 0)]
-        last = ids[starts + size]
-        _, first, inverse = np.unique(place[starts] * len(words) + last, return_index=True, return_inverse=True)
-        marked = (marked[place[starts]] | word_marked[last])[first]
-        size += 1
-        names = [b" ".join([words[i] for i in ids[at:at + size].tolist()]) for at in starts[first].tolist()]
-        totals = np.bincount(inverse[starts < stop], minlength=len(names))
+        left, right, last = place[starts], place[starts + 1], ids[starts + size]
+        _, first, inverse = np.unique(left * len(words) + last, return_index=True, return_inverse=True)
+        hashes, shown = _joined(hashes[left[first]], word_hashes[last[first]]), (shown[left] | shown[right])[first]
+        first, size = starts[first], size + 1
+        totals = np.bincount(inverse[starts < stop], minlength=len(first))
         classes = np.zeros(len(ids), np.int64)
         classes[starts] = inverse
 
@@ -118,7 +128,7 @@ def count_phrases(ids: np.ndarray, words: list[bytes], longest: int, language: b
 def _phrase_counts(docs: DataFrame, longest: int, maps: dict[str, np.ndarray]) -> DataFrame:
     """(phrase, lang, n) over (lang, text): see ``count_phrases``, which the bit maps are for; the phrase '' counts
     all words.  The maps are broadcast and have a fixed size."""
-    shared, again = docs.sparkSession.sparkContext.broadcast(maps), "marks" in maps
+    shared, again = docs.sparkSession.sparkContext.broadcast(maps), "new" in maps
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams: dict[str, _Stream] = {}
@@ -157,14 +167,12 @@ def _phrase_counts(docs: DataFrame, longest: int, maps: dict[str, np.ndarray]) -
             .groupBy("phrase", "lang").agg(F.sum("n").alias("n")))
 
 
-def _key(phrase: Column | str) -> Column:
-    """A phrase with its language in one text; phrases hold no line breaks."""
-    return F.concat(phrase, F.lit("\n"), "lang")
-
-
 def _bit_map(phrases: DataFrame) -> np.ndarray:
     """The phrases as set bits; what reaches the driver has a fixed size."""
-    at = F.xxhash64(_key("phrase")).bitwiseAND(F.lit(KNOWN_BITS - 1))
+    hashes = F.transform(F.split("phrase", " "), lambda word: F.xxhash64(F.concat(word, F.lit("\n"), "lang")))
+    turned = F.reduce(F.slice(hashes, 2, F.size(hashes)), hashes[0], lambda phrase, word: F.shiftleft(phrase, 7).bitwiseOR(
+        F.shiftrightunsigned(phrase, 57)).bitwiseXOR(word))
+    at = turned.bitwiseAND(F.lit(KNOWN_BITS - 1))
     per_row = 8 * 4096  # bits in one result of bitmap_construct_agg
     rows = (phrases.where("phrase <> ''").select(at.alias("at")).groupBy(F.floor(F.col("at") / per_row).alias("part"))
             .agg(F.bitmap_construct_agg(F.col("at") % per_row).alias("bits")).toArrow())
@@ -192,23 +200,10 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, key: s
     more = known | _bit_map(found)
     if np.array_equal(more, known):
         return found
-    around = _phrase_counts(texts, longest, {"known": more, "marks": _bit_map(_marks(found, known))}).where(often)
+    around = _phrase_counts(texts, longest, {"known": more, "new": more & ~known}).where(often)
     return stored(found.unionByName(around).dropDuplicates(["phrase", "lang"]), "phrases")  # counts of both passes agree
 
 
-def _marks(phrases: DataFrame, known: np.ndarray) -> DataFrame:
-    """(phrase, lang): the longest word of each phrase that isn't known yet."""
-    shared = phrases.sparkSession.sparkContext.broadcast(known)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(max(phrase.split(" "), key=len), lang) for phrase, lang in zip(*(c.to_pylist() for c in batch.columns))
-                    if not _known([phrase.encode()], lang.encode(), shared.value)[0]]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["phrase", "lang"])
-
-    return phrases.select("phrase", "lang").mapInArrow(run, "phrase string, lang string").distinct()
-
-
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, key: str = "doc_id",
                  text: str = "text", lang: str = "lang", sample_chars: int = SAMPLE_CHARS) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the ``top`` phrases of each language whose words belong together.
