@@ -7,7 +7,7 @@ from stocktally.operators import lenient, maintenance, strict
 from stocktally.operators.suggest import suggest_variants
 from stocktally.plans import imports, jobs
 from stocktally.schemas import FILE_HEADER
-from stocktally.sources.files import read_counts, read_counts_by_header
+from stocktally.sources.files import read_counts, read_counts_by_header, set_aside_damaged
 from stocktally.sources.tables import Masters
 
 
@@ -32,6 +32,26 @@ def test_headers_bind_each_file_on_its_own(spark, tmp_path):
         ("a.csv", 2, 'A; "B"', "2.50", "CPD"), ("a.csv", 3, " A ", "2.50", "CPD"), ("b.csv", 2, "C", "7.25", "CPD")]
 
 
+def test_wide_and_damaged_files(spark, tmp_path):
+    """Made-up files with many other columns, blank lines and lines of too few or too many fields."""
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    other = [f"Outra {i}" for i in range(60)]
+    sound = ";".join(["1"] * 60 + content('"A;""B"'))
+    text = ["", ";".join(other + list(FILE_HEADER)), sound, "", "  ", sound.rpartition(";")[0], f"{sound};", sound]
+    (folder / "wide.csv").write_text("\r\n".join(text) + "\r\n")
+    (folder / "plain.csv").write_text("\n".join([";".join(FILE_HEADER), ";".join(content('12" PIPE')), "x"]))
+    lines = read_counts_by_header(spark, str(folder))
+    sound_lines, damaged = set_aside_damaged(lines, str(tmp_path / "out"))
+    assert sorted((r.file_name, r.line_no, r.description, r.unit_cost) for r in sound_lines.collect()) == [
+        ("plain.csv", 2, '12" PIPE', "2.50"), ("wide.csv", 3, 'A;"B', "2.50"), ("wide.csv", 8, 'A;"B', "2.50")]
+    assert sorted((r.file_name, r.line_no, r.problem) for r in damaged.collect()) == [
+        ("plain.csv", 3, "too few fields"), ("wide.csv", 6, "too few fields"), ("wide.csv", 7, "too many fields")]
+    assert {r.text for r in damaged.collect()} == {"x", sound.rpartition(";")[0], f"{sound};"}
+    exact = read_counts(spark, str(folder / "plain.csv")).collect()
+    assert sorted((r.line_no, r.match_mode, r.problem) for r in exact) == [(2, "CPD", None), (3, "x", "too few fields")]
+
+
 def test_both_imports_start_from_files(spark, tmp_path):
     tables = str(tmp_path / "tables")
     write_tables(spark, tables, [line(2)])
