@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
@@ -23,25 +25,59 @@ def exact_product(quantity: Column, cost: Column) -> Column:
             + (quantity * broken).cast("decimal(37,9)")).cast(VALUE_SUM)
 
 
-def latest_position(facts: DataFrame, price_policy: DataFrame) -> DataFrame:
-    """Per company, location and item: the lines, quantity and value of its latest count day.
-
-    Facts without a positive cost are valued from the price policy, or at 1.  That cost is the same
-    for all of an item's facts in a company, so it is looked up once per position, after adding up."""
+def _day_totals(facts: DataFrame) -> DataFrame:
+    """What was counted of each item at each place and day: lines, quantity, value of lines with a cost
+    (``known``) and quantity of those without (``uncosted``)."""
     costed = F.coalesce(F.col("unit_cost") > 0, F.lit(False))
     quantity = F.coalesce("quantity", F.lit(0).cast(S.QTY))
-    days = facts.groupBy(*ITEM_AND_PLACE, "count_date").agg(
+    return facts.groupBy(*ITEM_AND_PLACE, "count_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(quantity).alias("quantity"),
         F.sum(F.when(costed, quantity * F.col("unit_cost").cast(S.COST))).alias("known"),
         F.sum(F.when(~costed, quantity)).alias("uncosted"))
-    last = days.groupBy(*ITEM_AND_PLACE).agg(
-        F.max(F.struct("count_date", "lines", "quantity", "known", "uncosted")).alias("_last"))
+
+
+def _valued(totals: DataFrame, price_policy: DataFrame) -> DataFrame:
+    """Totals with their ``value``: lines without a cost take it from the price policy, or 1."""
     costs = effective_policy_cost(price_policy).select(*POLICY_KEYS, "cost")
     filled = exact_product(F.coalesce("uncosted", F.lit(0)), F.coalesce("cost", F.lit(1)))
     value = F.coalesce("known", F.lit(0)).cast("decimal(37,9)") + filled.cast("decimal(36,9)")
-    return (last.select(*ITEM_AND_PLACE, "_last.*").join(costs, POLICY_KEYS, "left")
-            .select(*ITEM_AND_PLACE, "count_date", "lines", F.col("quantity").cast(QUANTITY_SUM),
-                    value.cast(VALUE_SUM).alias("value")))
+    return totals.join(costs, POLICY_KEYS, "left").withColumns(
+        {"quantity": F.col("quantity").cast(QUANTITY_SUM), "value": value.cast(VALUE_SUM)})
+
+
+def latest_position(facts: DataFrame, price_policy: DataFrame) -> DataFrame:
+    """Per company, location and item: the lines, quantity and value of its latest count day.
+
+    Facts without a positive cost are valued from the price policy, or at 1.  That cost is the same
+    for all of an item's facts in a company, so it is looked up once per position, after adding up."""
+    last = _day_totals(facts).groupBy(*ITEM_AND_PLACE).agg(
+        F.max(F.struct("count_date", "lines", "quantity", "known", "uncosted")).alias("_last"))
+    return _valued(last.select(*ITEM_AND_PLACE, "_last.*"), price_policy).select(
+        *ITEM_AND_PLACE, "count_date", "lines", "quantity", "value")
+
+
+def month_end_values(facts: DataFrame, price_policy: DataFrame, first: date, last: date) -> DataFrame:
+    """Items, quantity and value of the stock at each place at each month end from ``first`` to ``last``, as the
+    counts up to that day say.
+
+    A count adds to the first month end that sees it, and the item's next count takes it off again, so a place's
+    stock is a running sum over its months; nothing is repeated for months without counts."""
+    place = ["company_id", "location_id"]
+    by_day = Window.partitionBy(*ITEM_AND_PLACE).orderBy("count_date")
+    counts = _valued(_day_totals(facts), price_policy).withColumn("_next", F.lead("count_date").over(by_day))
+    sums = {"items": F.lit(1), "quantity": F.col("quantity"), "value": F.col("value")}
+    change = F.array(*[F.struct(F.when(F.col(day).isNotNull(), F.greatest(F.last_day(day), F.lit(first))).alias("month_end"),
+                                *[(v if sign > 0 else -v).alias(c) for c, v in sums.items()])
+                       for day, sign in (("count_date", 1), ("_next", -1))])
+    changes = (counts.select(*place, F.inline(change)).where(F.col("month_end") <= F.lit(last))
+               .groupBy(*place, "month_end").agg(*[F.sum(c).alias(c) for c in sums]))
+    months = F.explode(F.transform(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month")), F.last_day))
+    every = changes.select(*place).distinct().select(*place, months.alias("month_end"))
+    so_far = Window.partitionBy(*place).orderBy("month_end")
+    kinds = {"items": "bigint", "quantity": QUANTITY_SUM, "value": VALUE_SUM}
+    return (every.join(changes, [*place, "month_end"], "left")
+            .select("month_end", *place, *[F.sum(c).over(so_far).cast(kind).alias(c) for c, kind in kinds.items()])
+            .where("items > 0"))
 
 
 def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:

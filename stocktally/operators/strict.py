@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
-from stocktally.functions import (as_long, failed_messages, is_digits, joined, norm, strict_date,
-                                  strict_decimal)
+from stocktally.functions import as_long, joined, norm, strict_date, strict_decimal
 from stocktally.operators.costing import POLICY_KEYS, fill_cost_strict, policy_rows, strict_policy_choice
 from stocktally.operators.joins import guarded_left_join
 from stocktally.operators.numbering import number_sheets_and_lines
 from stocktally.operators.resolve import (INDEX_KEYS, probe_keys, product_key_index,
                                           resolve_company_location_strict)
+from stocktally.operators.rule_tables import STRICT_RULES, rule_messages
 from stocktally.session import stored
 from stocktally.sources.tables import Masters
 
@@ -59,43 +59,21 @@ def _n(c: str) -> Column:
 
 
 def key_format_messages() -> Column:
-    return failed_messages([(is_digits(_n("company")), S.MSG_COMPANY),
-                            (is_digits(_n("location")), S.MSG_LOCATION)])
+    return rule_messages(rule for rule in STRICT_RULES if rule.stage == 1)
 
 
 def business_rule_messages() -> Column:
-    mode = _n("match_mode")
-    return failed_messages([
-        (mode.isin(*S.MATCH_MODES), S.MSG_MODE),
-        (F.col("company_id").isNotNull(), S.MSG_COMPANY),
-        (F.col("_cost") <= F.lit(S.MAX_COST).cast("decimal(38,6)"), S.MSG_COST),
-        (F.col("_qty").between(F.lit(S.MIN_QUANTITY).cast("decimal(38,3)"),
-                               F.lit(S.MAX_QUANTITY).cast("decimal(38,3)")), S.MSG_QUANTITY),
-        (F.col("location_id").isNotNull(), S.MSG_LOCATION),
-        (F.col("_date").isNotNull(), S.MSG_DATE),
-        (_n("lot").isNull(), S.MSG_LOT_GIVEN),
-    ])
+    return rule_messages(rule for rule in STRICT_RULES if rule.stage == 2)
 
 
 def product_code_messages() -> tuple[Column, Column]:
     """(messages, step name) of stage 3 for the line's mode."""
-    mode = _n("match_mode")
-
-    def short(c):
-        return _n(c).isNotNull() & (F.length(_n(c)) <= S.MAX_LEGACY_CODE_CHARS)
-
-    by_mode = {
-        "CPD": [(is_digits(_n("product_code")), S.MSG_PRODUCT_CODE),
-                (is_digits(_n("variant_code")), S.MSG_VARIANT_CODE)],
-        "CPE": [(is_digits(_n("external_code")), S.MSG_EXTERNAL_CODE)],
-        "CBA": [(is_digits(_n("barcode")), S.MSG_BARCODE)],
-        "CCO": [(short("product_code"), S.MSG_PRODUCT_CODE), (short("variant_code"), S.MSG_VARIANT_CODE)],
-    }
     msgs = F.array().cast("array<string>")
     step = F.lit(None).cast("string")
-    for m in reversed(S.MATCH_MODES):
-        msgs = F.when(mode == m, failed_messages(by_mode[m])).otherwise(msgs)
-        step = F.when(mode == m, F.lit(S.STEP_CODES[m])).otherwise(step)
+    for mode in reversed(S.MATCH_MODES):
+        rules = [rule for rule in STRICT_RULES if rule.stage == 3 and rule.match_mode == mode]
+        msgs = F.when(_n("match_mode") == mode, rule_messages(rules)).otherwise(msgs)
+        step = F.when(_n("match_mode") == mode, F.lit(S.STEP_CODES[mode])).otherwise(step)
     return msgs, step
 
 
@@ -115,6 +93,17 @@ def with_decimal_mark(c: Column, mark: str) -> Column:
     return c if mark == "." else F.translate(c, ",.", ".")
 
 
+def read_values(lines: DataFrame, companies: DataFrame, locations: DataFrame, decimal_mark: str = ".") -> DataFrame:
+    """Lines with their landed text as ``raw_*``, the normalised fields ``n_*`` and what these stand for:
+    ``company_id``, ``location_id``, ``_qty``, ``_cost`` and ``_date``."""
+    df = lines.select(*S.LINE_ID, "line_uid", *[F.col(c).alias(f"raw_{c}") for c in S.CONTENT_FIELDS],
+                      *[norm(c).alias(f"n_{c}") for c in S.CONTENT_FIELDS])
+    df = df.withColumns({"_qty": strict_decimal(with_decimal_mark(_n("quantity"), decimal_mark), 3),
+                         "_cost": strict_decimal(with_decimal_mark(_n("unit_cost"), decimal_mark), 6),
+                         "_date": strict_date(_n("count_date"))})
+    return resolve_company_location_strict(df, companies, locations, as_long(_n("company")), as_long(_n("location")))
+
+
 def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: str = ".") -> DataFrame:
     """Stages 1-5 and the cost fill for every line (no numbering yet).
 
@@ -125,14 +114,7 @@ def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: s
     """
     lookups = masters if isinstance(masters, StrictLookups) else StrictLookups.of(masters)
     no_messages = F.array().cast("array<string>")
-    df = lines.select(*S.LINE_ID, "line_uid", *[F.col(c).alias(f"raw_{c}") for c in S.CONTENT_FIELDS],
-                      *[norm(c).alias(f"n_{c}") for c in S.CONTENT_FIELDS])
-    df = df.withColumns({"_e1": key_format_messages(),
-                         "_qty": strict_decimal(with_decimal_mark(_n("quantity"), decimal_mark), 3),
-                         "_cost": strict_decimal(with_decimal_mark(_n("unit_cost"), decimal_mark), 6),
-                         "_date": strict_date(_n("count_date"))})
-    df = resolve_company_location_strict(df, lookups.companies, lookups.locations,
-                                         as_long(_n("company")), as_long(_n("location")))
+    df = read_values(lines, lookups.companies, lookups.locations, decimal_mark).withColumn("_e1", key_format_messages())
     df = df.withColumn("_e2", F.when(F.size("_e1") == 0, business_rule_messages()).otherwise(no_messages))
     msgs3, step3 = product_code_messages()
     passed2 = (F.size("_e1") == 0) & (F.size("_e2") == 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,26 @@ SELECT company_id, location_id, product_id, variant_id, count_date, count(*) AS
 FROM costed GROUP BY ALL
 """
 
+# Stock values at month ends, from the statement above over the counts up to each day.
+MONTH_END_STOCK_VALUE_SQL = " UNION ALL ".join(
+    f"SELECT DATE '{end}' AS month_end, company_id, location_id, count(*) AS items, "
+    "CAST(sum(quantity) AS DECIMAL(38, 3)) AS quantity, CAST(sum(value) AS DECIMAL(38, 9)) AS value FROM ("
+    + LATEST_STOCK_POSITION_SQL.replace("FROM stock_counts)", f"FROM stock_counts WHERE count_date <= DATE '{end}')")
+    + ") GROUP BY ALL"
+    for end in (date(year + month // 12, month % 12 + 1, 1) - timedelta(days=1)
+                for year in (2023, 2024, 2025) for month in range(1, 13)))
+
 
 def latest_stock_position(spark: SparkSession, folder: str) -> DataFrame:
     return P.latest_position(read_table(spark, folder, "stock_counts"), read_table(spark, folder, "price_policy"))
 
 
+def month_end_stock_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock value of every place at the month ends of 2023 to 2025."""
+    return P.month_end_values(read_table(spark, folder, "stock_counts"), read_table(spark, folder, "price_policy"),
+                              date(2023, 1, 31), date(2025, 12, 31))
+
+
 def compare_reload(spark: SparkSession, folder: str) -> DataFrame:
     """How the positions would change if the strict import replaced the loaded facts, which stay as they are."""
     new = P.latest_position(load_counts_strict(spark, folder), read_table(spark, folder, "price_policy"))

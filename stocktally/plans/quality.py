@@ -6,9 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally import schemas as S
-from stocktally.operators import approx, quality, strict, suggest
+from stocktally.operators import approx, gaps, quality, rule_tables, strict, suggest
 from stocktally.sources.tables import Masters, read_count_lines, read_stock_counts, read_table
 
+ITEMS_TO_RECOUNT_SQL = """
+WITH moved AS (SELECT company_id, location_id, product_id, variant_id, max(movement_date) AS movement_date
+               FROM balances GROUP BY ALL),
+counted AS (SELECT company_id, location_id, product_id, variant_id, max(count_date) AS count_date
+            FROM stock_counts GROUP BY ALL)
+SELECT company_id, location_id, product_id, variant_id,
+       CASE WHEN count_date IS NULL THEN 'never counted' ELSE 'moved since' END AS reason, count_date, movement_date
+FROM moved LEFT JOIN counted USING (company_id, location_id, product_id, variant_id)
+WHERE count_date IS NULL OR movement_date > count_date
+"""
+
+# One reference after the other: (table, master table, columns, key of the master table).
+BROKEN_MASTER_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS from_table, '{master}' AS to_table, concat_ws('/', {', '.join(columns)}) AS key_value, "
+    f"count(*) AS row_count FROM {name} AS t WHERE {' AND '.join(f'{c} IS NOT NULL' for c in columns)}"
+    + (" AND convert_flag = 'T'" if name == "legacy_products" else "")
+    + f" AND NOT EXISTS (SELECT 1 FROM {master} AS m WHERE "
+    + " AND ".join(f"m.{k} = t.{c}" for c, k in zip(columns, keys)) + ") GROUP BY ALL"
+    for name, master, columns, keys in gaps.REFERENCES)
+
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return quality.redelivered_files(read_table(spark, folder, "count_lines"))
@@ -63,3 +83,20 @@ def flag_unusual_counts(spark: SparkSession, folder: str) -> DataFrame:
         "company_id", "location_id", F.col("_date").alias("count_date"),
         F.col("_qty").try_cast(S.QTY).alias("quantity"))
     return suggest.unusual_counts(accepted, read_stock_counts(spark, folder))
+
+
+def rule_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """How many count lines break each rule of the strict import's first three stages."""
+    values = strict.read_values(read_count_lines(spark, folder), read_table(spark, folder, "companies"),
+                                read_table(spark, folder, "locations"))
+    return rule_tables.count_failures(values, rule_tables.strict_rule_table(spark))
+
+
+def items_to_recount(spark: SparkSession, folder: str) -> DataFrame:
+    return gaps.items_to_recount(read_table(spark, folder, "balances"), read_table(spark, folder, "stock_counts"))
+
+
+def broken_master_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids in any table that name a product, variant, company or location that isn't in its master table."""
+    names = {name for reference in gaps.REFERENCES for name in reference[:2]}
+    return gaps.broken_references({name: read_table(spark, folder, name) for name in names})
