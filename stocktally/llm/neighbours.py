@@ -189,10 +189,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                     visited = np.zeros(rows_of_cells, bool)
                     visited[open_columns] = True
                     candidates = np.flatnonzero(visited[columns])
-                    if len(candidates) > 4 * neighbours:
-                        best = np.argpartition(-near[row, candidates], 4 * neighbours)[:4 * neighbours]
-                        candidates = candidates[best]
                     target = targets[row]
+                    if len(candidates) > neighbours + 1:  # all that reach the last place, but for rounding
+                        found = near[row, candidates]
+                        last = np.partition(found, -neighbours - 1)[-neighbours - 1]
+                        candidates = candidates[found >= last - 1e-9 * np.sqrt(target @ target)]
                     scores = (points[candidates] * target).sum(axis=1) / (lengths[candidates] * np.sqrt(target @ target))
                     hits = sorted((-s, k) for s, c in zip(scores.tolist(), candidates) for k in ids[c])
                     for score, key in hits[:neighbours + 1]:

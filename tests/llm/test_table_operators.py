@@ -40,6 +40,14 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(few.where("false"), few).count() == 0
 
 
+def test_all_ties_count(spark):
+    """Sixty vectors of one direction are equally near, so the smallest keys win."""
+    rows = [(941 + i, [2.0 ** (i % 7 - 3), 0.0]) for i in range(60)] + [(50, [1.0, 0.0]), (60, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 50")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [941, 942, 943, 944, 945]
+
+
 def test_every_source_stays_within_a_block_of_its_share(spark):
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), (None, 1.0), ("d", None), ("e", -3.0)], "source string, weight double")
     cycle = mixing.cycle_schedule(weights, 50).collect()
