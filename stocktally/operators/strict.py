@@ -212,9 +212,11 @@ def import_strict(lines: DataFrame, masters: Masters | StrictLookups, first_shee
     return _with_loading_outcome(numbered)
 
 
-def unnumbered_outcomes(lines: DataFrame, masters: Masters | StrictLookups) -> DataFrame:
-    """Strict outcomes without sheets and line numbers, for unbounded input, which can't be sorted.
-    Unlike a numbered import it can't refuse lines whose number is too large for the fact table."""
+def unnumbered_outcomes(lines: DataFrame, masters: Masters | StrictLookups, text: bool = False,
+                        decimal_mark: str = ".") -> DataFrame:
+    """Strict outcomes without sheets and line numbers: for unbounded input, which can't be sorted, and for
+    summaries, which needn't be.  Unlike a numbered import it can't refuse lines whose number is too large for
+    the fact table."""
     none = F.lit(None).cast("bigint")
-    return _with_loading_outcome(_outcome_before_loading(evaluate(lines, masters), text=False)
+    return _with_loading_outcome(_outcome_before_loading(evaluate(lines, masters, decimal_mark), text)
                                  .withColumns({"sheet_id": none, "seq_no": none}))

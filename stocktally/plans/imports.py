@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocktally import schemas as S
 from stocktally.functions import clip, norm
 from stocktally.operators import lenient, strict
-from stocktally.sources.tables import Masters, read_count_lines
+from stocktally.sources.tables import Masters, read_count_lines, read_table
 
 AUDIT_RUN_ID = "r1"
 AUDIT_RUN_TS = datetime(2026, 1, 1, 0, 0, 0)
@@ -25,6 +25,15 @@ def strict_run(spark: SparkSession, folder: str, text: bool = False, decimal_mar
                                 decimal_mark=decimal_mark)
 
 
+def strict_outcomes(spark: SparkSession, folder: str, text: bool = False, decimal_mark: str = ".") -> DataFrame:
+    """The strict outcome of every landed line, for jobs that don't show sheets and line numbers.
+
+    Lines are only sorted and numbered if there are so many that a number might not fit the fact table."""
+    if read_table(spark, folder, "count_lines").count() > S.INT32_MAX:
+        return strict_run(spark, folder, text, decimal_mark)
+    return strict.unnumbered_outcomes(read_count_lines(spark, folder), Masters.load(spark, folder), text, decimal_mark)
+
+
 def import_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
     return strict_run(spark, folder).select(*S.LINE_ID, *strict.OUTCOME_COLUMNS)
 
@@ -66,7 +75,7 @@ def unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_counts_by_step(spark: SparkSession, folder: str) -> DataFrame:
-    return (strict_run(spark, folder).groupBy("status", "step_name")
+    return (strict_outcomes(spark, folder).groupBy("status", "step_name")
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
@@ -75,7 +84,7 @@ def status_summary_of(result: DataFrame) -> DataFrame:
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return status_summary_of(strict_run(spark, folder))
+    return status_summary_of(strict_outcomes(spark, folder))
 
 
 def status_line_of(summary: DataFrame) -> DataFrame:
@@ -107,17 +116,17 @@ def cost_change_report_of(result: DataFrame) -> DataFrame:
 
 
 def rejected_report_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_report_of(strict_run(spark, folder, text=True))
+    return rejected_report_of(strict_outcomes(spark, folder, text=True))
 
 
 def cost_change_report_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return cost_change_report_of(strict_run(spark, folder, text=True))
+    return cost_change_report_of(strict_outcomes(spark, folder, text=True))
 
 
 def export_import_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Both strict exception reports in one pass, tagged by report; a line is in one of them at most."""
     rejected = F.col("status") == "Error"
-    return (strict_run(spark, folder, text=True).where(rejected | _cost_changed())
+    return (strict_outcomes(spark, folder, text=True).where(rejected | _cost_changed())
             .select(F.when(rejected, F.lit("rejected")).otherwise(F.lit("cost_change")).alias("report"), *S.LINE_ID,
                     *strict.normalized_fields(), F.when(~rejected, F.col("unit_cost")).alias("new_cost"),
                     F.when(~rejected, F.col("cost_note")).alias("cost_note"), "error_description"))
@@ -131,7 +140,7 @@ def quarantined(result: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantined(strict_run(spark, folder, text=True))
+    return quarantined(strict_outcomes(spark, folder, text=True))
 
 
 # ---------------------------------------------------------------- lenient
@@ -215,7 +224,7 @@ def profile_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     loaded value.  The lenient rules run on the strict outcome rows, so no join pairs them up."""
     masters = Masters.load(spark, folder)
     kept = {"strict_status": "status", "strict_error": "error_description", **{f"s_{c}": c for c in COMPARED}}
-    judged = strict_run(spark, folder, text=True).select(
+    judged = strict_outcomes(spark, folder, text=True).select(
         *S.LINE_ID, "line_uid", *[F.col(f"raw_{c}").alias(c) for c in S.CONTENT_FIELDS],
         *[F.col(c).alias(name) for name, c in kept.items()])
     both = lenient.evaluate(judged, masters, carry=list(kept))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktally.operators import position as P
 from stocktally.operators import strict
-from stocktally.plans.imports import load_counts_strict, strict_run
+from stocktally.plans.imports import load_counts_strict, strict_outcomes
 from stocktally.sources.tables import Masters, read_count_lines, read_table
 
 # The latest stock positions in DuckDB SQL over views stock_counts and price_policy.
@@ -63,7 +63,7 @@ def compare_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def double_counted_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return P.double_counted(strict_run(spark, folder))
+    return P.double_counted(strict_outcomes(spark, folder))
 
 
 def unresolved_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def compare_decimal_marks(spark: SparkSession, folder: str) -> DataFrame:
     parts = [read_table(spark, folder, "count_lines").groupBy(*landing)
              .agg(F.count(F.lit(1)).alias("lines"), F.count_if(with_comma).alias("comma_lines"))]
     for name, mark in (("point", "."), ("comma", ",")):
-        loaded = strict_run(spark, folder, decimal_mark=mark).where("status = 'Success'")
+        loaded = strict_outcomes(spark, folder, decimal_mark=mark).where("status = 'Success'")
         parts.append(loaded.groupBy(*landing).agg(
             F.count(F.lit(1)).alias(f"loaded_{name}"), F.sum("quantity").cast(P.QUANTITY_SUM).alias(f"quantity_{name}"),
             F.sum(F.col("quantity") * F.col("unit_cost")).cast(P.VALUE_SUM).alias(f"value_{name}")))
