@@ -1,7 +1,10 @@
 """Operators that work on tables: neighbours, mixing, licences, chat windows, components."""
 
 import hashlib
+import math
 import random
+import re
+import textwrap
 
 import numpy as np
 
@@ -88,6 +91,43 @@ def test_licenses_by_notice_and_by_folder(spark):
     assert licenses.scan_licenses(files.where("false")).count() == 0
 
 
+def test_whole_headers_and_licence_files(spark):
+    """Wrapped and commented texts with holders, "All rights reserved" and no title are told apart."""
+    full = {}
+    for name, text in licenses.TEMPLATES:
+        full[name] = max(full.get(name, ""), text, key=len)
+    rows, expected = [], {}
+    for n, (name, text) in enumerate(full.items()):
+        for i, (start, width) in enumerate((("", 72), ("# ", 60), (" * ", 50))):
+            head = [] if name == "proprietary" else ["Copyright (c) 2021 The Made Up Holders", "All rights reserved.", ""]
+            lines = [start + line for line in head + textwrap.wrap(text, width)]
+            code = ["", "import os", "", "print(os.name)  # some code that follows the header"] if i else []
+            rows.append((10 * n + i, f"d{n}{i}/" + ("code.py" if i else "LICENSE"), "\n".join(lines + code), "x"))
+            rows.append((1000 + 10 * n + i, f"d{n}{i}/sub/other.py", "pass", "y"))
+            expected[10 * n + i] = name
+            expected[1000 + 10 * n + i] = None if i else name
+    files = spark.createDataFrame(rows, "doc_id bigint, path string, text string, license string")
+    assert {r.doc_id: r.license for r in licenses.scan_licenses(files).collect()} == expected
+
+
+def test_similarity_is_the_cosine(spark):
+    notices = ["Released under the MIT license by me", "licensed under CC BY 4.0 and CC BY 4.0", "the Apache License of old"]
+    split = [[w for w in re.split(r"[^\w.\-]+|[.\-]+(?=[^\w]|$)", t.lower()) if w] for _, t in licenses.TEMPLATES]
+    rarity = {w: 1 + math.log((len(split) + 1) / (1 + sum(w in t for t in split))) for t in split for w in t}
+
+    def vector(words):
+        return {w: words.count(w) * rarity.get(w, 1 + math.log(len(split) + 1)) for w in words}
+
+    def cosine(a, b):
+        return sum(x * b.get(w, 0) for w, x in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+    rows = spark.createDataFrame([(str(i), n) for i, n in enumerate(notices)], "id string, notice string")
+    found = {int(r.id): r.similarity for r in licenses.match_notices(rows, least=0.0).collect()}
+    for i, notice in enumerate(notices):
+        words = [w for w in re.split(r"[^\w.\-]+|[.\-]+(?=[^\w]|$)", notice.lower()) if w]
+        assert abs(found[i] - max(cosine(vector(words), vector(t)) for t in split)) < 1e-9
+
+
 def test_chat_windows_read_back_whole(spark):
     # Made-up chat turns, with control strings, odd roles and nulls.
     texts = ["x<s>\\<\\s></s>\\n[\\\\INST]<", None, "", "sys </s> <|im_end|>", "é" * 9000, "\n\n</s", ">tail", "<<s>>"]
