@@ -2,9 +2,11 @@
 
 A turn is written as ``<s>role``, a line break, its text and ``</s>``.  Control strings inside texts
 get a backslash after their first character, which reading takes off again.  A turn's size is its UTF-8
-length, which byte-level BPE never exceeds, or a given token count.  Prefix sums of turn sizes
-choose which turns a window brings; before them it repeats the system turn and a little history.
-Only assistant turns count for the loss, each in the one window that brings it.
+length, which byte-level BPE never exceeds, or a given token count.  Questions stay with their answers:
+prefix sums of the sizes of such exchanges choose which of them a window brings; before them it repeats the
+system turn and a little history.  An exchange that is too large for a window is split at its turns, and the
+question is repeated before each answer.  Only assistant turns count for the loss, each in the one window that
+brings it.
 """
 
 from __future__ import annotations
@@ -37,15 +39,16 @@ def _role(line: Column) -> Column:
 
 
 def chat_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS,
-                 tokens: str | None = None) -> DataFrame:
+                 tokens: str | None = None, system_share: float = 0.5) -> DataFrame:
     """(conv_id, window, text, new_from, loss): windows of whole turns, in order by ``window``.
 
     ``turns`` has conv_id, turn, role and text.  ``new_from`` is where the turns that no earlier window
     brought begin; ``loss`` lists [start, end) of the assistant texts among them, in characters.  A whole
-    window fits the budget, unless one turn and the system turn alone are larger; history that doesn't
-    fit is left out.  ``tokens`` names a column with the token count of each text, which lets windows
+    window fits the budget, unless one turn is larger; history that doesn't fit is left out.  An answer stands
+    behind its question wherever both fit.  A system turn that takes more than ``system_share`` of the budget is
+    only in the window that brings it.  ``tokens`` names a column with the token count of each text, which lets windows
     hold more than the UTF-8 length does.  Null roles and texts count as empty, turns of equal number stand in order of role and text, and repeated rows
-    stay repeated turns."""
+    stay repeated turns.  Other columns are left out."""
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("body"),
                         (F.lit(None) if tokens is None else F.col(tokens)).cast("bigint").alias("tokens"))
@@ -56,25 +59,40 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = H
             .withColumn("body", escaped))
     place = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     so_far = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_system = F.first(F.when(F.col("role") == "system", F.struct("head", "body", "size")), ignorenulls=True)
-    rows = (rows.withColumn("stop", F.sum("size").over(so_far)).withColumn("start", F.col("stop") - F.col("size"))
-            .withColumn("system", first_system.over(so_far)).withColumn("at", F.row_number().over(place)))
-    # Turns that end in the same half budget go together.  The first of them may begin in the half before,
-    # so together they fit the budget; a turn of more than half a budget gets a window of its own.
+    turn = F.struct("at", "role", "head", "body", "size")
+    short_system = (F.col("role") == "system") & (F.col("size") <= system_share * budget)
+    first_system = F.first(F.when(short_system, F.struct("head", "body", "size")), ignorenulls=True)
+    answers, asks = F.col("role") == "assistant", ~F.col("role").isin("assistant", "system")
+    opens = ~answers & F.coalesce(F.lag("role").over(place) == "assistant", F.lit(True))
+    rows = rows.withColumns({"at": F.row_number().over(place), "opens": opens.cast("int")}).withColumns({
+        "stop": F.sum("size").over(so_far), "system": first_system.over(so_far), "exchange": F.sum("opens").over(so_far)})
+    rows = rows.withColumns({
+        "start": F.col("stop") - F.col("size"),
+        "question": F.last(F.when(asks, turn), ignorenulls=True).over(place.rowsBetween(Window.unboundedPreceding, -1))})
     # The system turn takes its room off every window.
     whole = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    room = budget - history - F.coalesce(first_system.over(whole)["size"], F.lit(0))
-    rows = (rows.withColumn("room", F.greatest(F.lit(1), F.floor(room / 2)))
-            .withColumn("half", F.floor((F.col("stop") - 1) / F.col("room")))
-            .withColumn("rest", F.when(F.col("size") > F.col("room"), 0).otherwise(1)))
+    rows = rows.withColumn("room", F.greatest(F.lit(1), budget - history - F.coalesce(first_system.over(whole)["size"], F.lit(0))))
+    exchange = Window.partitionBy("conv_id", "exchange")
+    rows = rows.withColumn("part", F.when(F.sum("size").over(exchange) > F.col("room"), F.col("at")).otherwise(0))
+    # Parts (exchanges, or turns of large ones) that end in the same half of the room go together.  The first of them
+    # may begin in the half before, so together they fit; a part of more than half the room gets a window of its own,
+    # and so does each turn of a large exchange, which leaves room for the question.
+    part, half_room = Window.partitionBy("conv_id", "exchange", "part"), F.greatest(F.lit(1), F.floor(F.col("room") / 2))
+    rows = (rows.withColumn("half", F.floor((F.max("stop").over(part) - 1) / half_room))
+            .withColumn("rest", F.when(F.col("part") > 0, -F.col("part"))
+                        .when(F.sum("size").over(part) > half_room, 0).otherwise(1)))
     before = Window.partitionBy("conv_id").orderBy("start").rangeBetween(-history, -1)
-    turn = F.struct("at", "role", "head", "body")
     rows = rows.withColumn("earlier", F.collect_list(turn).over(before))
     windows = rows.groupBy("conv_id", "half", "rest").agg(
         F.sort_array(F.collect_list(turn)).alias("new"), F.min_by("earlier", "at").alias("earlier"),
-        F.min_by("system", "at").alias("system"), F.min("at").alias("window"), F.sum("size").alias("size"))
-    fits = F.col("size") + F.coalesce("system.size", F.lit(0)) + history <= budget
-    windows = windows.withColumn("earlier", F.when(fits, F.col("earlier")).otherwise(F.slice("earlier", 1, 0)))
+        F.min_by("system", "at").alias("system"), F.min_by("question", "at").alias("question"),
+        F.min("at").alias("window"), F.sum("size").alias("size"))
+    taken = F.col("size") + F.coalesce("system.size", F.lit(0))
+    none = F.slice("earlier", 1, 0)
+    starts_with_answer = F.col("new")[0]["role"] == "assistant"
+    asked = F.when(taken + F.col("question.size") <= budget, F.array("question")).otherwise(none)
+    windows = windows.withColumn("earlier", F.when(starts_with_answer, asked).when(taken + history <= budget, F.col("earlier"))
+                                 .otherwise(none))
 
     def written(turns: Column) -> Column:
         return F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["body"], F.lit("</s>"))), "")

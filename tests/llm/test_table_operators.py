@@ -156,6 +156,27 @@ def test_chat_windows_fit_the_budget_and_keep_the_system_turn(spark):
         assert all(w.new_from <= span.start <= span.end for span in w.loss)
 
 
+def test_answers_stand_behind_their_questions(spark):
+    """Made-up turns of any size, some conversations with a system turn, which may be too long to repeat."""
+    draw, rows = random.Random(2), []
+    for conv in range(40):
+        roles = ["system"] * (conv % 2) + [draw.choice(["user", "assistant", "assistant"]) for _ in range(30)]
+        rows += [(conv, i, role, f"{conv}.{i}." + "w" * draw.choice([5, 60, 200, 600, 900, 1100])) for i, role in enumerate(roles)]
+    size = {(c, i): len(f"<s>{role}\n{text}</s>") for c, i, role, text in rows}
+    windows = chat.chat_windows(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"), 1024, 128).collect()
+    checked = 0
+    for w in windows:
+        brought = [(c, i, role, text) for c, i, role, text in rows if c == w.conv_id and f"\n{text}</s>" in w.text[max(0, w.new_from - 1):]]
+        assert len(w.text) <= 1024 or len(brought) == 1
+        system = size[w.conv_id, 0] if w.conv_id % 2 and size[w.conv_id, 0] <= 512 else 0
+        for c, i, role, text in brought:
+            asked = [r for r in rows if r[0] == c and r[1] < i and r[2] == "user"]
+            if role == "assistant" and asked and size[c, i] + size[c, asked[-1][1]] + system <= 1024:
+                assert w.text.find(asked[-1][3] + "</s>") in range(w.text.find(text + "</s>"))
+                checked += 1
+    assert checked > 300 and sum(len(w.loss) for w in windows) == sum(r[2] == "assistant" for r in rows)
+
+
 def test_whole_chat_windows_fit_the_budget_in_bytes_or_given_tokens(spark):
     # Made-up chat turns in a script of three bytes a character.
     system = "简短回答" * 10
