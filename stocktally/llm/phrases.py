@@ -21,14 +21,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocktally.llm.common import stored
+from stocktally.llm.common import ROWS_AT_A_TIME, stored
 from stocktally.sources.tables import read_table
 
 # The sample proposes only; its size changes the number of passes, never the result.
 SAMPLE_CHARS = 100_000_000
 KNOWN_BITS = 1 << 27
 # Words that a task counts, characters that it splits and phrases that it returns at a time.
-BATCH_WORDS, SLICE_CHARS, ROWS_OUT = 1_500_000, 1_000_000, 100_000
+BATCH_WORDS, SLICE_CHARS, ROWS_OUT = 700_000, 1_000_000, 20_000
 UNKNOWN_LANGUAGE = "und"
 
 # A byte that UTF-8 never uses marks where a piece ends.
@@ -147,15 +147,16 @@ def _phrase_counts(docs: DataFrame, longest: int, maps: dict[str, np.ndarray]) -
                     for start in range(0, len(phrases), ROWS_OUT):
                         yield rows(language, phrases[start:start + ROWS_OUT], counts[start:start + ROWS_OUT])
 
-        for batch in batches:
-            for language, text in zip(*(column.to_pylist() for column in batch.columns)):
-                for piece in _slices(text):
-                    if language not in streams:
-                        streams[language] = _Stream()
-                    streams[language].append(piece.translate(_TO_ENDS).replace(_END, b" \xff ").split())
-                    if sum(s.size for s in streams.values()) >= BATCH_WORDS:
-                        yield from emptied(language)
-                streams[language].append([_END])
+        for language, text in (
+                row for batch in batches for start in range(0, batch.num_rows, ROWS_AT_A_TIME)
+                for row in zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_A_TIME).columns))):
+            for piece in _slices(text):
+                if language not in streams:
+                    streams[language] = _Stream()
+                streams[language].append(piece.translate(_TO_ENDS).replace(_END, b" \xff ").split())
+                if sum(s.size for s in streams.values()) >= BATCH_WORDS:
+                    yield from emptied(language)
+            streams[language].append([_END])
         yield from emptied()
 
     def rows(language: str, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
