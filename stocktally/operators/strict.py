@@ -2,7 +2,7 @@
 
 Stages: 1 key format, 2 business rules, 3 product codes for the line's mode,
 4 product found, (cost fill), 5 variant not lot-controlled, 6 values fit the fact
-table.  All stages are evaluated as columns of one plan; two joins touch the count
+table.  An import that keeps lots leaves out the two rules that refuse them.  All stages are evaluated as columns of one plan; two joins touch the count
 lines at scale (the product key index and the price policy), both shuffle-safe
 against hot keys, and the domain tables are broadcast.
 """
@@ -18,6 +18,7 @@ from stocktally import schemas as S
 from stocktally.functions import as_long, joined, norm, strict_date, strict_decimal
 from stocktally.operators.costing import POLICY_KEYS, fill_cost_strict, policy_rows, strict_policy_choice
 from stocktally.operators.joins import guarded_left_join
+from stocktally.operators.lots import loaded_lot, with_lot_actions
 from stocktally.operators.numbering import number_sheets_and_lines
 from stocktally.operators.resolve import (INDEX_KEYS, probe_keys, product_key_index,
                                           resolve_company_location_strict)
@@ -62,8 +63,8 @@ def key_format_messages() -> Column:
     return rule_messages(rule for rule in STRICT_RULES if rule.stage == 1)
 
 
-def business_rule_messages() -> Column:
-    return rule_messages(rule for rule in STRICT_RULES if rule.stage == 2)
+def business_rule_messages(keep_lots: bool = False) -> Column:
+    return rule_messages(rule for rule in STRICT_RULES if rule.stage == 2 and not (keep_lots and rule.field == "lot"))
 
 
 def product_code_messages() -> tuple[Column, Column]:
@@ -104,7 +105,8 @@ def read_values(lines: DataFrame, companies: DataFrame, locations: DataFrame, de
     return resolve_company_location_strict(df, companies, locations, as_long(_n("company")), as_long(_n("location")))
 
 
-def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: str = ".") -> DataFrame:
+def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: str = ".",
+             keep_lots: bool = False) -> DataFrame:
     """Stages 1-5 and the cost fill for every line (no numbering yet).
 
     Keeps the landed text as ``raw_*`` and adds the normalised fields ``n_*``, ``_e1``/``_e2``/``_e3``
@@ -115,7 +117,7 @@ def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: s
     lookups = masters if isinstance(masters, StrictLookups) else StrictLookups.of(masters)
     no_messages = F.array().cast("array<string>")
     df = read_values(lines, lookups.companies, lookups.locations, decimal_mark).withColumn("_e1", key_format_messages())
-    df = df.withColumn("_e2", F.when(F.size("_e1") == 0, business_rule_messages()).otherwise(no_messages))
+    df = df.withColumn("_e2", F.when(F.size("_e1") == 0, business_rule_messages(keep_lots)).otherwise(no_messages))
     msgs3, step3 = product_code_messages()
     passed2 = (F.size("_e1") == 0) & (F.size("_e2") == 0)
     df = df.withColumns({"_e3": F.when(passed2, msgs3).otherwise(no_messages), "_step3": step3})
@@ -132,12 +134,13 @@ def evaluate(lines: DataFrame, masters: Masters | StrictLookups, decimal_mark: s
     df = guarded_left_join(df, lookups.policy, [F.col("_product_id"), F.col("_variant_id"), F.col("company_id")],
                            POLICY_KEYS, salt=F.col("line_uid"), active=needs_cost)
     cost, note = fill_cost_strict(F.col("_cost"), F.col("_policy_cost"))
+    refused = F.lit(False) if keep_lots else F.coalesce(F.col("_lot_controlled"), F.lit(False))
     return df.withColumns({
         "_cost_final": F.when(F.col("_found"), cost), "_cost_note": F.when(F.col("_found"), note),
-        "_passed5": F.col("_found") & ~F.coalesce(F.col("_lot_controlled"), F.lit(False))}).drop("_policy_cost")
+        "_passed5": F.col("_found") & ~refused}).drop("_policy_cost")
 
 
-def _outcome_before_loading(df: DataFrame, text: bool) -> DataFrame:
+def _outcome_before_loading(df: DataFrame, text: bool, keep_lots: bool = False) -> DataFrame:
     """What stages 1-5 decided about each line, without the columns they worked on.  The landed text
     stays only if asked for, since every column here is sorted and stored by the numbering."""
     step = (F.when(F.size("_e1") > 0, F.lit(S.STEP_KEYS))
@@ -153,6 +156,8 @@ def _outcome_before_loading(df: DataFrame, text: bool) -> DataFrame:
              .when(~F.col("_passed5"), F.lit(S.MSG_LOT_CONTROLLED)))
     kept = {"company_id": "company_id", "location_id": "location_id", "count_date": "_date", "_qty": "_qty",
             "_cost_final": "_cost_final"}
+    if keep_lots:
+        kept |= {"_lot": "n_lot", "_lot_controlled": "_lot_controlled"}
     return df.select(
         *S.LINE_ID, "line_uid", *[f"raw_{c}" for c in S.CONTENT_FIELDS if text], "_passed5",
         step.alias("step_name"), error.alias("_error"),
@@ -181,10 +186,15 @@ def normalized_fields() -> list[Column]:
     return [norm(F.col(f"raw_{c}")).alias(c) for c in S.CONTENT_FIELDS]
 
 
-def _with_loading_outcome(df: DataFrame) -> DataFrame:
-    """Stage 6 and the final status of numbered lines."""
-    df = df.withColumn("_fail6", unloadable_column())
+def _with_loading_outcome(df: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+    """Stage 6 and the final status of numbered lines; with ``lots`` also the lot that each line is loaded under."""
+    fail = unloadable_column()
+    if lots is not None:
+        fail = F.coalesce(fail, F.when(F.length(loaded_lot()) > S.MAX_LOT_CHARS, F.lit("lot_id")))
+    df = df.withColumn("_fail6", fail)
     success = F.col("_passed5") & F.col("_fail6").isNull()
+    if lots is not None:
+        df = with_lot_actions(df, lots, success)
     return df.withColumns({
         "status": F.when(success, F.lit("Success")).otherwise(F.lit("Error")),
         "error_description": F.coalesce("_error", unloadable_message(F.col("_fail6"))),
@@ -196,7 +206,7 @@ OUTCOME_COLUMNS = ("status", "step_name", "error_description", "product_id", "va
 
 
 def import_strict(lines: DataFrame, masters: Masters | StrictLookups, first_sheet_id: int = 1, text: bool = False,
-                  decimal_mark: str = ".") -> DataFrame:
+                  decimal_mark: str = ".", lots: DataFrame | None = None) -> DataFrame:
     """Every count line with its strict outcome, sheet and line number.
 
     Lines passing stages 1-5 are numbered: one sheet per (company, location, day),
@@ -204,19 +214,22 @@ def import_strict(lines: DataFrame, masters: Masters | StrictLookups, first_shee
     day, received_ts, file_name, line_no).  The evaluated rows are stored once (sorted)
     under the checkpoint folder by the numbering step.  ``text`` keeps the landed text as
     ``raw_*`` for reports and audits; ``decimal_mark`` is the mark that quantities and costs use.
+    With ``lots``, the registered ones, lines keep their lots and get ``lot_id`` and ``lot_action``.
     """
-    evaluated = _outcome_before_loading(evaluate(lines, masters, decimal_mark), text)
+    keep_lots = lots is not None
+    evaluated = _outcome_before_loading(evaluate(lines, masters, decimal_mark, keep_lots), text, keep_lots)
     numbered = number_sheets_and_lines(
         evaluated, eligible=F.col("_passed5"), first_sheet_id=first_sheet_id,
         line_order=("received_ts", "file_name", "line_no", "line_uid"), label="strict-import")
-    return _with_loading_outcome(numbered)
+    return _with_loading_outcome(numbered, lots)
 
 
 def unnumbered_outcomes(lines: DataFrame, masters: Masters | StrictLookups, text: bool = False,
-                        decimal_mark: str = ".") -> DataFrame:
+                        decimal_mark: str = ".", lots: DataFrame | None = None) -> DataFrame:
     """Strict outcomes without sheets and line numbers: for unbounded input, which can't be sorted, and for
     summaries, which needn't be.  Unlike a numbered import it can't refuse lines whose number is too large for
     the fact table."""
     none = F.lit(None).cast("bigint")
-    return _with_loading_outcome(_outcome_before_loading(evaluate(lines, masters, decimal_mark), text)
-                                 .withColumns({"sheet_id": none, "seq_no": none}))
+    keep_lots = lots is not None
+    outcome = _outcome_before_loading(evaluate(lines, masters, decimal_mark, keep_lots), text, keep_lots)
+    return _with_loading_outcome(outcome.withColumns({"sheet_id": none, "seq_no": none}), lots)

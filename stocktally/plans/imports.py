@@ -25,29 +25,39 @@ def strict_run(spark: SparkSession, folder: str, text: bool = False, decimal_mar
                                 decimal_mark=decimal_mark)
 
 
-def strict_outcomes(spark: SparkSession, folder: str, text: bool = False, decimal_mark: str = ".") -> DataFrame:
+def strict_outcomes(spark: SparkSession, folder: str, text: bool = False, decimal_mark: str = ".",
+                    keep_lots: bool = False) -> DataFrame:
     """The strict outcome of every landed line, for jobs that don't show sheets and line numbers.
 
     Lines are only sorted and numbered if there are so many that a number might not fit the fact table."""
+    lines, masters = read_count_lines(spark, folder), Masters.load(spark, folder)
+    choices = {"text": text, "decimal_mark": decimal_mark, "lots": masters.lots if keep_lots else None}
     if read_table(spark, folder, "count_lines").count() > S.INT32_MAX:
-        return strict_run(spark, folder, text, decimal_mark)
-    return strict.unnumbered_outcomes(read_count_lines(spark, folder), Masters.load(spark, folder), text, decimal_mark)
+        return strict.import_strict(lines, masters, **choices)
+    return strict.unnumbered_outcomes(lines, masters, **choices)
 
 
 def import_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
     return strict_run(spark, folder).select(*S.LINE_ID, *strict.OUTCOME_COLUMNS)
 
 
+def import_counts_with_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict import for stock that is kept by lot: no line is refused for its lot, and each loaded line says
+    under which lot it is loaded and whether that lot must be created or was dropped."""
+    columns = [c for c in strict.OUTCOME_COLUMNS if c not in ("sheet_id", "seq_no")]
+    return strict_outcomes(spark, folder, keep_lots=True).select(*S.LINE_ID, *columns, "lot_id", "lot_action")
+
+
 def load_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
     return strict_facts(strict_run(spark, folder))
 
 
 def strict_facts(result: DataFrame) -> DataFrame:
-    """Fact rows of a strict run: one per Success line; lot is never loaded."""
+    """Fact rows of a strict run: one per Success line, with a lot only if the import kept lots."""
+    lot = F.col("lot_id") if "lot_id" in result.columns else F.lit(None).cast("string").alias("lot_id")
     return (result.where(F.col("status") == "Success")
             .select(F.col("location_id").cast("bigint"), F.col("company_id").cast("bigint"), "sheet_id",
-                    F.col("seq_no").alias("line_no"), "product_id", "variant_id",
-                    F.lit(None).cast("string").alias("lot_id"), "count_date",
+                    F.col("seq_no").alias("line_no"), "product_id", "variant_id", lot, "count_date",
                     F.col("quantity").cast(S.QTY), F.col("unit_cost").cast(S.COST)))
 
 
@@ -115,6 +125,11 @@ def cost_change_report_of(result: DataFrame) -> DataFrame:
                                                 F.col("unit_cost").alias("new_cost"), "cost_note")
 
 
+def lot_report_of(result: DataFrame) -> DataFrame:
+    """Loaded lines whose lot was created for them, or dropped because their item isn't kept by lot."""
+    return result.where(F.col("lot_action").isNotNull()).select(*S.LINE_ID, *strict.normalized_fields(), "lot_id", "lot_action")
+
+
 def rejected_report_strict(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_report_of(strict_outcomes(spark, folder, text=True))
 

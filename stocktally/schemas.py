@@ -94,5 +94,6 @@ AUDIT_FIELD_CHARS = 100
 AUDIT_ERROR_CHARS = 500
 MAX_LEGACY_CODE_CHARS = 100
 DEFAULT_LOT = "GERAL"
+MAX_LOT_CHARS = 30
 SEED_BARCODE_OFFSET = 222222222
 SEED_SHORT_DESCRIPTION = "PRODUTO_GENERICO"
