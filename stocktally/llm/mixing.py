@@ -1,10 +1,10 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source's documents are cut into blocks of equal size.  The k-th block of a source with weight w
-may not start before slot k / w and must be placed by slot (k + 1) / w; of the blocks that may start,
-the one with the earliest deadline goes first.  So after any number of slots, every source that still
-has documents is less than one block away from its share.  Weights are rounded to whole slots of a
-cycle, and one cycle's schedule serves all of them.
+Each source's documents are cut into parts of half a block.  A source's weight says when each part may come
+and when it must: half a block before the source's share of the slots reaches it, and half a block after.  Sources
+are the leaves of a tree, and at each fork the branch whose next part is due earlier goes first.  So after any
+number of slots, every source that still has documents is less than one block away from its share, by its
+given weight and at any size, and each part's slot follows from its number alone.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stocktally.llm.common import stored
+from stocktally.operators.joins import checked_broadcast
 from stocktally.sources.tables import read_table
 
-CYCLE_SLOTS = 1000
 BLOCK_CHARS = 50_000
+# Weights are counted in these shares of their sum, and each source has at least LEAST_SHARE of them.
+SHARES = 10 ** 12
+LEAST_SHARE = 1000
 # Parts that each source is cut into, so that running sums never need a whole source in one task.
 PARTS = 1024
 
@@ -26,46 +30,67 @@ def damped_weights(docs: DataFrame, source: str = "source", text: str = "text",
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(chars, F.lit(power)).alias("weight"))
 
 
-def cycle_schedule(weights: DataFrame, slots: int = CYCLE_SLOTS) -> DataFrame:
-    """(source, share, cycle, turn, release, deadline, slot): the slots of one cycle.
+def source_paths(weights: DataFrame) -> DataFrame:
+    """(source, share, path): each source's share of the slots and its way from leaf to root of the tree of forks.
 
-    ``weights`` has one row per source.  A source gets its weight's share of the slots, at least one;
-    a null, negative or non-finite weight counts as 0."""
+    ``weights`` has one row per source; of repeated ones the largest weight counts.  A source whose weight is null,
+    negative, not finite or tiny gets a billionth.  A step of a path holds the weight of its ``own`` branch, that ``of``
+    the whole fork, and whether the branch goes ``first`` where both are equally urgent.
+
+    Sources whose weights lie within a factor of two form a balanced tree, and these trees join from the lightest
+    to the heaviest.  So forks soon outweigh a source, and their rounding hardly moves it."""
     sound = F.when((F.col("weight") > 0) & (F.col("weight") < float("inf")), F.col("weight")).otherwise(0.0)
-    one = weights.groupBy("source").agg(F.max(sound).alias("weight")).agg(
-        F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("all"), F.sum("weight").alias("total"))
-    shares = F.transform("all", lambda s: F.greatest(F.lit(1), F.round(
-        s["weight"] / F.greatest("total", F.lit(1e-300)) * slots).cast("int")))
-    one = one.where(F.size("all") > 0).withColumn("shares", shares).withColumn(
-        "cycle", F.aggregate("shares", F.lit(0), lambda a, b: a + b))
-
-    def place(state: Column, slot: Column) -> Column:
-        """Give the slot to the released source with the earliest deadline."""
-        turns = F.transform(F.arrays_zip(F.col("shares"), state["used"].alias("used")), lambda s, i: F.struct(
-            F.ceil((s["used"] + 1) * F.col("cycle") / s["shares"]).cast("int").alias("deadline"), i.alias("at"),
-            s["used"].alias("turn"), F.floor(s["used"] * F.col("cycle") / s["shares"]).cast("int").alias("release"),
-            slot.alias("slot")))
-        ready = F.filter(turns, lambda t: (t["release"] <= slot) & (t["deadline"] <= F.col("cycle")))
-        return F.transform(F.array(F.array_min(ready)), lambda best: F.struct(
-            F.transform(state["used"], lambda n, i: n + F.when(i == best["at"], 1).otherwise(0)).alias("used"),
-            F.concat(state["placed"], F.array(best)).alias("placed")))[0]
-
-    kind = "struct<used: array<int>, placed: array<struct<deadline: int, at: int, turn: int, release: int, slot: int>>>"
-    start = F.struct(F.transform("shares", lambda s: F.lit(0)).alias("used"), F.array().alias("placed")).cast(kind)
-    placed = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, place)["placed"]
-    return (one.select("all", "shares", "cycle", F.explode(placed).alias("p"))
-            .select(F.col("all")[F.col("p.at")]["source"].alias("source"),
-                    F.col("shares")[F.col("p.at")].alias("share"), "cycle", "p.turn", "p.release", "p.deadline", "p.slot"))
+    given = stored(weights.groupBy("source").agg(F.max(sound).alias("weight")), "source-weights")
+    total = given.agg(F.sum("weight")).first()[0] or 1.0
+    parts = F.greatest(F.round(F.col("weight") / total * SHARES).cast("bigint"), F.lit(LEAST_SHARE))
+    size = F.floor(F.log2("own")).cast("int")
+    ranked = given.select("source", parts.alias("own")).withColumn("size", size).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("size").orderBy("source")) - 1)
+    sizes = ranked.groupBy("size").agg(F.sum("own").alias("all"), F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("height"))
+    # At most 40 rows: the tree of each size, and the forks at which lighter trees join it and it joins heavier ones.
+    lighter, heavier = Window.orderBy("size"), Window.orderBy(F.desc("size"))
+    sizes = sizes.withColumn("of", F.sum("all").over(lighter)).withColumn("before", F.col("of") - F.col("all"))
+    join_heavier = F.collect_list(_step(F.col("before"), F.col("of"), 1)).over(heavier.rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("size", "height", F.max("of").over(Window.partitionBy()).alias("total"), F.concat(
+        F.array(_step(F.col("all"), F.col("of"), 0)), F.reverse(join_heavier)).alias("outer"))
+
+    node = F.expr("shiftright(rank, level)")
+    nodes = (ranked.join(F.broadcast(sizes.select("size", "height")), "size")
+             .withColumn("level", F.explode(F.sequence(F.lit(0), "height"))).withColumn("node", node)
+             .withColumn("sum", F.sum("own").over(Window.partitionBy("size", "level", "node"))))
+    inner = nodes.groupBy("source", "size").agg(
+        F.max(F.when(F.col("level") == 0, F.col("own"))).alias("own"),
+        F.sort_array(F.collect_list(F.struct("level", "node", "sum"))).alias("up"))
+    steps = F.transform(F.slice("up", 1, F.size("up") - 1), lambda n, i: _step(
+        n["sum"], F.get("up", i + 1)["sum"], 1 - n["node"] % 2))
+    return inner.join(F.broadcast(sizes), "size").select(
+        "source", (F.col("own") / F.col("total")).alias("share"),
+        F.filter(F.concat(steps, "outer"), lambda s: s["own"] < s["of"]).alias("path"))
+
+
+def _step(own: Column, of: Column, first: Column | int) -> Column:
+    first = F.lit(first) if isinstance(first, int) else first
+    return F.struct(own.cast("bigint").alias("own"), of.cast("bigint").alias("of"), first.cast("int").alias("first"))
+
+
+def slot_of(part: str, path: str) -> Column:
+    """The slot of a source's part, counted from 0.
+
+    At a fork, part n of a branch is due when the branch's share of the fork's slots reaches n + 1/2, and the
+    branch whose next part is due earlier goes first.  So its place among the parts of the whole fork is known
+    without placing any other, and that place is its number at the next fork."""
+    return F.expr(f"aggregate({path}, cast({part} as bigint), (n, s) -> "
+                  "((2 * n + 1) * cast(s.of as decimal(13, 0)) - s.first) div (2 * s.own))")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                block_chars: int = BLOCK_CHARS, slots: int = CYCLE_SLOTS) -> DataFrame:
-    """(key, source, block, release, deadline, slot) for every document: read by slot, they are mixed.
+                block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(key, source, part, release, deadline, slot) for every document: read by slot, they are mixed.
 
-    Every row gets a slot; a document belongs to the block in which it starts.  Within a source,
+    Every row gets a slot, which holds half a block; a document belongs to the part in which it starts.  Within a source,
     documents stand in the order of a hash of their key.  A source that has run out leaves its slots
     empty, so the others keep their proportions.  Null sources form a source of their own, sources
-    without a weight get one slot per cycle, and null texts count as empty."""
+    without a weight get a billionth of the slots, and null texts count as empty."""
     name = F.when(F.col(source).isNotNull(), F.concat(F.lit("="), F.col(source))).otherwise("")
     size = F.coalesce(F.length(text), F.lit(0)).cast("bigint") + 1
     order = F.xxhash64(F.col(key))
@@ -76,20 +101,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
     parts = parts.select("_name", "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     inside = Window.partitionBy("_name", "_part").orderBy("_order", "_key").rowsBetween(Window.unboundedPreceding, 0)
     begin = F.col("_before") + F.sum("_size").over(inside) - F.col("_size")
-    blocks = rows.join(parts, ["_name", "_part"]).withColumn("block", F.floor(begin / block_chars))
+    placed = rows.join(parts, ["_name", "_part"]).withColumn("part", F.floor(begin * 2 / block_chars))
 
     present = rows.select("_name").distinct()
     given = weights.select(F.when(F.col("source").isNotNull(), F.concat(F.lit("="), F.col("source"))).otherwise("")
                            .alias("_name"), "weight")
-    cycle = cycle_schedule(present.join(given, "_name", "left").select(F.col("_name").alias("source"), "weight"), slots)
-    turns = cycle.select(F.col("source").alias("_name"), "share", "cycle", "turn", "release", "deadline", "slot")
-    shares = turns.select("_name", "share", "cycle").distinct()
-    rounds = F.floor(F.col("block") / F.col("share"))
-    timed = (blocks.join(F.broadcast(shares), "_name")  # both sides have a few rows per source
-             .withColumn("turn", (F.col("block") % F.col("share")).cast("int")).withColumn("_start", rounds * F.col("cycle"))
-             .join(F.broadcast(turns.drop("share", "cycle")), ["_name", "turn"]))
-    return timed.select(F.col("_key").alias(key), F.when(F.col("_name") != "", F.substring("_name", 2, 1 << 30)).alias(source),
-                        "block", *((F.col("_start") + F.col(c)).alias(c) for c in ("release", "deadline", "slot")))
+    paths = stored(source_paths(present.join(given, "_name", "left").select(F.col("_name").alias("source"), "weight"))
+                   .withColumnRenamed("source", "_name"), "source-paths")
+    timed = placed.join(checked_broadcast(paths), "_name")
+    return timed.select(
+        F.col("_key").alias(key), F.when(F.col("_name") != "", F.substring("_name", 2, 1 << 30)).alias(source), "part",
+        F.greatest(F.floor((F.col("part") - 1) / F.col("share")), F.lit(0)).alias("release"),
+        F.ceil((F.col("part") + 2) / F.col("share")).alias("deadline"), slot_of("part", "path").alias("slot"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:

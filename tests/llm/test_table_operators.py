@@ -7,6 +7,7 @@ import re
 import textwrap
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stocktally.llm import chat, licenses, mixing, neighbours
 from stocktally.llm.components import connected_components
@@ -51,29 +52,47 @@ def test_all_ties_count(spark):
     assert [r.vec_id for r in found] == [941, 942, 943, 944, 945]
 
 
-def test_every_source_stays_within_a_block_of_its_share(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), (None, 1.0), ("d", None), ("e", -3.0)], "source string, weight double")
-    cycle = mixing.cycle_schedule(weights, 50).collect()
-    length = cycle[0]["cycle"]
-    assert sorted(r.slot for r in cycle) == list(range(length))
-    assert all(r.release <= r.slot < r.deadline for r in cycle)
-    for source in {r.source for r in cycle}:
-        share = next(r.share for r in cycle if r.source == source)
-        for t in range(1, length + 1):
-            got = sum(r.source == source and r.slot < t for r in cycle)
-            assert abs(got - t * share / length) < 1
+def slots_by_source(spark, weights, slots):
+    """(source, share) of every slot below ``slots``, in order; fails unless each is taken once."""
+    paths = mixing.source_paths(spark.createDataFrame(weights, "source string, weight double"))
+    parts = paths.withColumn("n", F.explode(F.sequence(F.lit(0), F.ceil(F.col("share") * slots).cast("int") + 2)))
+    found = parts.select("source", "n", mixing.slot_of("n", "path").alias("slot")).where(F.col("slot") < slots)
+    rows = sorted((r.slot, r.source or "", r.n) for r in found.collect())
+    assert [r[0] for r in rows] == list(range(slots))
+    return rows
+
+
+def test_every_source_stays_within_a_block_of_its_given_weight(spark):
+    """A slot holds half a block, so less than one block is less than two slots."""
+    random.seed(12)
+    cases = [[5.0, 2.0, 1.0], [1.0] * 37, [0.9, 0.0999, 0.0001], [3.0], [2.0 ** -k for k in range(12)],
+             [random.random() ** 6 + 1e-5 for _ in range(150)], [0.45, 0.449] + [0.101 / 9] * 9]
+    for weights in cases:
+        rows = slots_by_source(spark, [(f"s{i}", w) for i, w in enumerate(weights)], 20_000)
+        shares = np.array(weights) / sum(weights)
+        got = np.zeros((len(rows), len(weights)), np.int32)
+        got[np.arange(len(rows)), [int(source[1:]) for _, source, _ in rows]] = 1
+        off = got.cumsum(axis=0) - np.arange(1, len(rows) + 1)[:, None] * shares
+        assert np.abs(off).max() < 2
+
+
+def test_unusable_weights_and_many_sources(spark):
+    weights = [("a", 5.0), ("a", 1.0), (None, 5.0), ("d", None), ("e", -3.0), ("f", float("nan")), ("g", float("inf"))]
+    rows = slots_by_source(spark, weights, 1000)
+    assert {source for _, source, n in rows[:500]} >= {"a", ""} and sum(source == "a" for _, source, _ in rows) in range(497, 502)
+    assert len(slots_by_source(spark, [(f"s{i}", 1.0 + i % 9) for i in range(3000)], 5000)) == 5000
 
 
 def test_mixing_keeps_every_row(spark):
     rows = [(i, None if i % 11 == 0 else "w " * (i % 40), "big" if i % 3 else f"s{i % 7}" if i % 2 else None, 0) for i in range(500)]
-    docs = spark.createDataFrame(rows + rows[:2], "doc_id bigint, text string, source string, block int")
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id bigint, text string, source string, part int")
     weights = mixing.damped_weights(docs)
-    placed = mixing.mix_sources(docs, weights, block_chars=200, slots=30).collect()
+    placed = mixing.mix_sources(docs, weights, block_chars=200).collect()
     assert sorted(r.doc_id for r in placed) == sorted(r[0] for r in rows + rows[:2])
     slots = {}
     for r in placed:
         assert r.release <= r.slot < r.deadline
-        assert slots.setdefault(r.slot, (r.source, r.block)) == (r.source, r.block)
+        assert slots.setdefault(r.slot, (r.source, r.part)) == (r.source, r.part)
     ordered = mixing.in_mixed_order(docs, weights)
     assert ordered.columns == docs.columns and sorted(map(str, ordered.collect())) == sorted(map(str, docs.collect()))
     assert mixing.mix_sources(docs.where("false"), weights.where("false")).count() == 0
