@@ -48,11 +48,12 @@ class ToxicityModel:
                 found = self.weights.get(word[:n] + "*")
         return found or 0.0
 
-    def evidence(self, text: str | None, score_of) -> float:
-        """Sum of what each passage scores above what a text of this length reaches by chance."""
+    def evidence(self, text: str | None, score_of) -> tuple[float, int]:
+        """Sum of what each passage scores above what a text of this length reaches by chance, and their number."""
         words = (text or "").split()
         chance = math.log1p(len(words) / self.mean_words)
-        return sum(max(0.0, score - chance) for _, _, score in passages(list(map(score_of, words))))
+        found = passages(list(map(score_of, words)))
+        return sum(max(0.0, score - chance) for _, _, score in found), len(found)
 
     def probability(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * evidence + self.offset))))
@@ -76,8 +77,9 @@ def passages(scores: list[float], gap_cost: float = GAP_COST) -> list[tuple[int,
     """All maximum-scoring segments (first word, end word, score), in order, in linear time.
 
     Words that score 0 cost ``gap_cost``.  Each candidate remembers the running sum before it and
-    after it; a new one joins an earlier one if the stretch between them is worth bridging."""
-    found: list[list] = []  # [start, end, sum before, sum after]
+    after it; a new one joins an earlier one if the stretch between them is worth bridging.  It also
+    remembers the last candidate before it with a smaller sum before, so no search looks at the ones between again."""
+    found: list[list] = []  # [start, end, sum before, sum after, last candidate with a smaller sum before]
     total, at = 0.0, 0
     for i, score in enumerate(scores):
         if score == 0.0:
@@ -87,18 +89,17 @@ def passages(scores: list[float], gap_cost: float = GAP_COST) -> list[tuple[int,
         if score < 0:
             total += score
             continue
-        new = [i, i + 1, total, total + score]
+        first, before = i, total
         total += score
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
-                found.append(new)
-                break
-            new = [found[j][0], new[1], found[j][2], new[3]]
+        j = len(found) - 1
+        while j >= 0 and found[j][2] >= before:
+            j = found[j][4]
+        while j >= 0 and found[j][3] < total:
+            first, _, before, _, earlier = found[j]
             del found[j:]
-    return [(start, end, after - before) for start, end, before, after in found]
+            j = earlier
+        found.append([first, i + 1, before, total, j])
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def _units(text: Column) -> Column:
@@ -145,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, where: Column | None = None
 
     def build():
         scores = _Scores(model)
-        return lambda texts: [[model.evidence(t, scores.__getitem__) for t in texts]]
+        return lambda texts: [[model.evidence(t, scores.__getitem__)[0] for t in texts]]
 
     seen = map_texts(sample, key, "text", {"evidence": "double"}, build).join(sample.select(key, "label"), key)
     evidence, answers = (np.array(x, float) for x in zip(*seen.select("evidence", "label").collect()))
@@ -178,9 +179,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
         model, scores = shared.value, _Scores(shared.value)
 
         def work(texts):
-            found = [passages([scores[w] for w in t.split()]) if t else [] for t in texts]
-            evidence = [model.evidence(t, scores.__getitem__) if p else 0.0 for t, p in zip(texts, found)]
-            return [[model.probability(e) for e in evidence], [len(p) for p in found]]
+            found = [model.evidence(t, scores.__getitem__) for t in texts]
+            return [[model.probability(evidence) for evidence, _ in found], [count for _, count in found]]
 
         return work
 
