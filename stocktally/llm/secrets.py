@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -27,8 +29,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ANNOUNCES = r"(?:key|secret|token|passw|pwd|credential|private|bearer|signature|auth)"
-# A word that announces a secret, up to 40 characters of names and marks, then the candidate.
-_CONTEXT = re.compile(_ANNOUNCES + r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.ASCII | re.IGNORECASE)
+_WORD = re.compile(_ANNOUNCES, re.ASCII | re.IGNORECASE)
+# Strings that may be secrets if such a word stands up to REACH characters before them on their line; long parts
+# joined by dots, as in signed tokens, are one string.
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+(?:\.[A-Za-z0-9+/_=-]{16,}+)*+")
+REACH = 60
 # A line break, real or written as \n, with the indentation, quotes and marks around it.
 _BREAK = r"""(?:[\x20\t"',;>|#*]*+(?:\\[rn]|[\r\n])(?:[\x20\t"',;>|#*\r\n]|\\[rn])*+)"""
 # Such a word near the end of its line, header lines as in "Proc-Type: 4,ENCRYPTED", then lines of one string each.
@@ -100,6 +105,36 @@ def surroundings(text: str, start: int, end: int) -> str:
     return before[-NEIGHBOURHOOD:] + after[:NEIGHBOURHOOD]
 
 
+def announced(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every string in reach of a word that announces a secret, in one pass over both."""
+    words = (m.end() for m in _WORD.finditer(text))
+    last, following = -1, next(words, None)
+    if following is None:
+        return
+    for m in _STRING.finditer(text):
+        while following is not None and following <= m.start():
+            last, following = following, next(words, None)
+        if last >= 0 and m.start() - last <= REACH and "\n" not in text[last:m.start()]:
+            yield m.span()
+
+
+def _is_free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether no span of ``taken``, which are sorted and apart, overlaps this one."""
+    at = bisect_left(taken, (end,))
+    return at == 0 or taken[at - 1][1] <= start
+
+
+def _apart(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The stretches that the spans cover, sorted."""
+    merged: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, sorted; offsets are characters, ends exclusive."""
     if not text:
@@ -107,18 +142,18 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    taken, blocks = _apart(spans), []
     for m in _BLOCK.finditer(text):
         start, end = m.span(1)
         string = _BETWEEN.sub("", m[1])
-        if len(string) >= 16 and not any(a <= start and end <= b for a, _, b in spans):
+        at = bisect_left(taken, (start + 1,))
+        if len(string) >= 16 and (at == 0 or taken[at - 1][1] < end):  # not inside a known one
             if is_new(string, surroundings(text, start, end)):
-                spans.append((start, 3, end))
-    for m in _CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if any(a < end and start < b for a, _, b in spans):
-            continue
-        if is_new(m[1], surroundings(text, start, end)):
-            spans.append((start, 3, end))
+                blocks.append((start, 3, end))
+    spans += blocks
+    taken = _apart(spans)
+    spans += [(start, 3, end) for start, end in announced(text)
+              if _is_free(taken, start, end) and is_new(text[start:end], surroundings(text, start, end))]
     return sorted(spans)
 
 
