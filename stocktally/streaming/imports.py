@@ -39,7 +39,7 @@ class StrictStreamImport:
     """
 
     def __init__(self, masters: Masters, out_dir: str):
-        self.lookups = strict.StrictLookups.of(masters).stored()  # made once, not in every batch
+        self.lookups = strict.StrictLookups.stored(masters)  # made once, not in every batch
         self.out_dir = out_dir.rstrip("/")
         self.audit_table = VersionedTable(f"{self.out_dir}/audit", key_column="batch_id")
         self.facts_table = VersionedTable(f"{self.out_dir}/stock_counts", key_column="batch_id")
