@@ -1,9 +1,11 @@
-"""How lines meet master data that is too large to be broadcast."""
+"""How lines meet master data and sheets that are too many to be taken for small."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from small_tables import line, write_tables
 from stocktally.operators import joins
+from stocktally.operators.numbering import number_sheets_and_lines
 from stocktally.plans import imports
 
 
@@ -28,3 +30,18 @@ def test_lines_are_shuffled_once_and_not_sorted(spark, tmp_path, no_small_tables
         assert {r.line_no: float(r[cost]) for r in found.collect()} == {3: 10 if job is imports.cost_change_report_strict else 30, 4: 1}
     else:
         assert [r.line_no for r in found.collect()] == [5]
+
+
+def test_many_sheets_are_sent_to_the_lines(spark):
+    n, key = 120_000, "spark.sql.autoBroadcastJoinThreshold"
+    rows = spark.range(n).select(F.lit(1).alias("company_id"), F.col("id").alias("location_id"),
+                                 F.lit("2024-01-31").cast("date").alias("count_date"), F.col("id").alias("line_uid"))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        numbered = number_sheets_and_lines(rows, F.lit(True), line_order=["line_uid"])
+        lookup = next(row for row in plan(numbered).splitlines() if "Join" in row)  # the last step comes first
+        assert "BroadcastHashJoin" in lookup, lookup
+        assert numbered.where("sheet_id = location_id + 1 and seq_no = sheet_id").count() == n
+    finally:
+        spark.conf.set(key, before)
