@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from small_tables import line, write_tables
 from stocktally.operators import joins
 from stocktally.operators.numbering import number_sheets_and_lines
-from stocktally.plans import imports
+from stocktally.plans import imports, migration
 
 
 def plan(df) -> str:
@@ -45,3 +45,8 @@ def test_many_sheets_are_sent_to_the_lines(spark):
         assert numbered.where("sheet_id = location_id + 1 and seq_no = sheet_id").count() == n
     finally:
         spark.conf.set(key, before)
+
+
+def test_balances_are_not_broadcast_to_the_facts(spark, sf0001):
+    counts = migration.migrate_stock_counts(spark, sf0001)
+    assert [row for row in plan(counts).splitlines() if "LeftAnti" in row and "Broadcast" in row] == []
