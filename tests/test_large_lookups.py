@@ -50,3 +50,14 @@ def test_many_sheets_are_sent_to_the_lines(spark):
 def test_balances_are_not_broadcast_to_the_facts(spark, sf0001):
     counts = migration.migrate_stock_counts(spark, sf0001)
     assert [row for row in plan(counts).splitlines() if "LeftAnti" in row and "Broadcast" in row] == []
+
+
+def test_landed_text_is_shuffled_as_one_value(spark, tmp_path, no_small_tables):
+    texts = dict(desc='say "A;B"\\ \n\té', lot="", ec=None, bc=" NULL ")
+    write_tables(spark, str(tmp_path), [line(1, company="x", **texts), line(2)])
+    found = imports.quarantine_rejected_lines(spark, str(tmp_path))
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sent = steps[next(i for i, step in enumerate(steps) if "Join LeftOuter" in step) + 1]  # the lines, before their items
+    assert "_text#" in sent and "raw_" not in sent, sent
+    row = found.first()
+    assert (row.description, row.lot, row.external_code, row.barcode) == (texts["desc"], "", None, " NULL ")
