@@ -61,3 +61,13 @@ def test_landed_text_is_shuffled_as_one_value(spark, tmp_path, no_small_tables):
     assert "_text#" in sent and "raw_" not in sent, sent
     row = found.first()
     assert (row.description, row.lot, row.external_code, row.barcode) == (texts["desc"], "", None, " NULL ")
+
+
+def test_lines_with_a_cost_are_not_looked_up_for_the_cost_report(spark, tmp_path, no_small_tables):
+    write_tables(spark, str(tmp_path), [line(n, cost=cost) for n, cost in enumerate(["2.50", "0", None, "-9.99", "R$ 3", "x"], 1)])
+    found = imports.cost_change_report_strict(spark, str(tmp_path))
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scanned = next(i for i, step in enumerate(steps) if "unit_cost" in step and "Relation" in step)
+    assert any("Filter" in step and "unit_cost" in step for step in steps[scanned - 3:scanned]), steps[scanned - 3:scanned]
+    assert {row.line_no for row in found.collect()} == {
+        row.line_no for row in imports.cost_change_report_of(imports.strict_outcomes(spark, str(tmp_path), text=True)).collect()}
