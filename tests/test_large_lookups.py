@@ -71,3 +71,9 @@ def test_lines_with_a_cost_are_not_looked_up_for_the_cost_report(spark, tmp_path
     assert any("Filter" in step and "unit_cost" in step for step in steps[scanned - 3:scanned]), steps[scanned - 3:scanned]
     assert {row.line_no for row in found.collect()} == {
         row.line_no for row in imports.cost_change_report_of(imports.strict_outcomes(spark, str(tmp_path), text=True)).collect()}
+
+
+def test_lots_are_looked_up_without_sorting_the_lines(spark, tmp_path, no_small_tables):
+    write_tables(spark, str(tmp_path), [line(1), line(2, pc="20", vc="20", lot="L1")])
+    found = imports.import_counts_with_lots(spark, str(tmp_path))
+    assert plan(found).count("ShuffledHashJoin") == 2  # items and lots
