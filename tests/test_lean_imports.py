@@ -3,8 +3,8 @@
 import re
 
 from small_tables import line, write_tables
-from stocktally.operators import lenient
-from stocktally.plans import imports
+from stocktally.operators import lenient, strict
+from stocktally.plans import imports, jobs
 from stocktally.sources.tables import Masters, read_count_lines
 
 COMPILED_BYTES = 8000  # the JVM only interprets longer methods, which takes several times as long
@@ -44,3 +44,20 @@ def test_lenient_facts_are_numbered_without_notes(spark, tmp_path):
     facts = imports.load_counts_lenient(spark, str(tmp_path))
     assert not {"mapping_note", "error_description", "errors"} & set(stored_rows(facts, "lenient-import").columns)
     assert [row.line_no for row in facts.orderBy("line_no").collect()] == [2, 3]
+
+
+def test_lenient_audit_trail_is_sorted_without_notes(spark, tmp_path, monkeypatch):
+    write_tables(spark, str(tmp_path), [line(1, company="x"), line(2)])
+    sort, moved = lenient.sequence, []
+    monkeypatch.setattr(lenient, "sequence", lambda df, *args, **choices: moved.extend(df.columns) or sort(df, *args, **choices))
+    rows = jobs.import_audit_lenient(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert moved and not {"mapping_note", "error_description", "errors", "step_name"} & set(moved)
+    assert [(row.status, len(row.errors), row.seq_no) for row in rows] == [("Error", 2, 1), (None, 0, 2)]
+
+
+def test_profiles_are_compared_without_text_that_no_rule_reads(spark, tmp_path, monkeypatch):
+    write_tables(spark, str(tmp_path), [line(1, lot="L1"), line(2)])
+    pack, sent = strict.packed, []
+    monkeypatch.setattr(strict, "packed", lambda columns: sent.extend(columns) or pack(columns))
+    assert [row.line_no for row in imports.profile_disagreements(spark, str(tmp_path)).collect()] == [1]
+    assert sent and not {"raw_description", "raw_lot"} & set(sent)
