@@ -3,7 +3,7 @@
 import datetime as dt
 
 from small_tables import line, write_tables
-from stocktally.operators import lenient, maintenance, strict
+from stocktally.operators import lenient, maintenance, numbering, strict
 from stocktally.operators.suggest import suggest_variants
 from stocktally.plans import imports, jobs
 from stocktally.schemas import FILE_HEADER
@@ -114,3 +114,17 @@ def test_lenient_audit_keeps_every_line(spark, tmp_path):
     good, bad = sorted(jobs.import_audit_lenient(spark, folder).collect(), key=lambda r: r.line_no)
     assert (good.errors, good.status, len(good.description), good.quantity, float(good.parsed_quantity)) == ([], None, 100, "5", 5.0)
     assert bad.status == "Error" and len(bad.errors) >= 3 and bad.parsed_date is None and bad.count_date == "bad"
+
+
+def test_lines_of_a_split_file_are_numbered_without_a_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "sequence", None)
+    rows = [";".join(["CPD", *[str(n)] * 11]) for n in range(2, 402)]
+    (tmp_path / "a.csv").write_text("\n".join([";".join(FILE_HEADER), *rows]) + "\n", encoding="utf-8")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2000")
+    try:
+        found = read_counts(spark, str(tmp_path / "a.csv")).select("line_no", "product_code").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((row.line_no, int(row.product_code)) for row in found) == [(n, n) for n in range(2, 402)]
